@@ -103,4 +103,4 @@ def keep_most_frequent(df: DataFrame, column: str, k: int, ranked_from: DataFram
     """
     if values is None:
         values = most_frequent_values(ranked_from if ranked_from is not None else df, column, k)
-    return df.join(F.broadcast(values), column, "left_semi")
+    return df.join(F.broadcast(values), column, "left_semi").select(*df.columns)

@@ -31,6 +31,19 @@ ETHNICITY_SENTINELS = ["NA", "UNKNOWN"]
 # The insurance proof type that counts as insured.
 INSURED = "PROOF OF LIABILITY INSURANCE"
 
+# The columns each table must have for the coded analyses.
+ANALYSIS_COLUMNS = {
+    "units": ["CRASH_ID", "VEH_BODY_STYL_ID", "VEH_MAKE_ID", "VEH_COLOR_ID", "VEH_LIC_STATE_ID",
+              "VEH_HNR_FL", "CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID", "VEH_DMAG_SCL_1_ID",
+              "VEH_DMAG_SCL_2_ID", "FIN_RESP_TYPE_ID", "TOT_INJRY_CNT", "DEATH_CNT"],
+    "primary_person": ["CRASH_ID", "PRSN_GNDR_ID", "DEATH_CNT", "PRSN_INJRY_SEV_ID", "PRSN_AIRBAG_ID",
+                       "PRSN_ETHNICITY_ID", "DRVR_LIC_TYPE_ID", "DRVR_LIC_STATE_ID", "DRVR_ZIP"],
+    "charges": ["CRASH_ID", "CHARGE"],
+    "damages": ["CRASH_ID", "DAMAGED_PROPERTY"],
+    "endorsements": [],
+    "restrictions": [],
+}
+
 
 def _count_answer(df: DataFrame, name: str = "row_count") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))

@@ -1,9 +1,12 @@
 """Comma-separated files with a header, read and written without losing text.
 
 Spark's CSV defaults trim spaces on write and cannot tell NULL from an empty
-string on a round trip.  These options keep leading and trailing spaces, write
-NULL as an empty field and the empty string as ``""``, escape quotes by
-doubling them and allow line breaks inside quoted fields.
+string on a round trip.  These options keep leading and trailing spaces,
+escape quotes by doubling them and allow line breaks inside quoted fields.
+
+Result files follow the common convention (NULL is an empty field).  Table
+copies that must survive a round trip exactly write NULL as ``\\N`` instead,
+so that the empty string (written as ``""``) reads back as itself.
 """
 
 from __future__ import annotations
@@ -32,20 +35,24 @@ CSV_READ_OPTIONS = dict(CSV_COMMON_OPTIONS, ignoreLeadingWhiteSpace="false",
 CSV_READ_OPTIONS["emptyValue"] = ""
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
-    """Write ``df`` as headered CSV files, one per partition."""
-    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+# The NULL marker of exact table copies.
+NULL_MARKER = "\\N"
+
+
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value: str = NULL_MARKER) -> None:
+    """Write ``df`` as headered CSV files, one per partition, NULL as ``null_value``."""
+    df.write.mode(mode).options(**CSV_WRITE_OPTIONS).option("nullValue", null_value).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             table: str | None = None) -> DataFrame:
-    """Read headered CSV files.
+             table: str | None = None, null_value: str = NULL_MARKER) -> DataFrame:
+    """Read headered CSV files written with ``null_value`` as the NULL marker.
 
     With ``schema`` the header must name exactly those columns (checked by
     name, not position).  With ``table`` the text columns are cast by name to
     that crash table's declared types.  Without either, all columns are text.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", null_value)
     if schema is not None:
         return reader.option("enforceSchema", "false").schema(schema).csv(path)
     df = reader.csv(path)
