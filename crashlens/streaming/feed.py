@@ -131,32 +131,43 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 ALERT_SCHEMA = "CRASH_ID bigint, RPT_VERSION int, alert_received_ts timestamp"
 
 
-def _first_alert(key, batches, state):
-    """Per crash: one alert, from the earliest fatal report of the first batch that has one."""
-    if state.exists:
-        return
+def _earliest_fatal(key, batches, state):
+    """Per crash: alert at the first fatal report; correct it if an earlier-received one turns up."""
     frames = list(batches)
     rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    first = rows.sort_values(["RPT_RECEIVED_TS", "RPT_VERSION"]).iloc[:1]
-    state.update((True,))
-    yield pd.DataFrame({"CRASH_ID": first["CRASH_ID"].values, "RPT_VERSION": first["RPT_VERSION"].values,
-                        "alert_received_ts": first["RPT_RECEIVED_TS"].values})
+    first = rows.sort_values(["RPT_RECEIVED_TS", "RPT_VERSION"]).iloc[0]
+    received = pd.Timestamp(first["RPT_RECEIVED_TS"])
+    candidate = (received.value, int(first["RPT_VERSION"]))
+    if state.exists and tuple(state.get) <= candidate:
+        return
+    state.update(candidate)
+    yield pd.DataFrame({"CRASH_ID": [first["CRASH_ID"]], "RPT_VERSION": [first["RPT_VERSION"]],
+                        "alert_received_ts": [first["RPT_RECEIVED_TS"]]})
 
 
 def start_fatal_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Write one alert per crash when its first FATAL report arrives."""
+    """Write one alert per crash when its first FATAL report arrives.
+
+    The state of an alerted crash is the (received time, version) of its alert,
+    so a repeat or a later report never raises a second alert.  Reports can
+    arrive out of receive order; should a FATAL report received earlier than the
+    alerted one arrive later, a correction row is written, and
+    ``read_fatal_alerts`` keeps the earliest row of each crash.
+    """
     feed = _source(spark, landing, "crashes", files_per_batch)
     fatal = feed.filter(F.col("CRASH_SEV_ID") == "FATAL").select("CRASH_ID", "RPT_VERSION", "RPT_RECEIVED_TS")
     alerts = fatal.groupBy("CRASH_ID").applyInPandasWithState(
-        _first_alert, outputStructType=ALERT_SCHEMA, stateStructType="sent boolean",
+        _earliest_fatal, outputStructType=ALERT_SCHEMA, stateStructType="received_us long, version int",
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
     return _sink(alerts, out, checkpoint, available_now)
 
 
 def read_fatal_alerts(spark: SparkSession, out: str) -> DataFrame:
-    """The alerts written so far."""
-    return spark.read.schema(ALERT_SCHEMA).parquet(out)
+    """One alert per crash: its earliest fatal report by receive time, then version."""
+    rows = spark.read.schema(ALERT_SCHEMA).parquet(out)
+    best = rows.groupBy("CRASH_ID").agg(F.min(F.struct("alert_received_ts", "RPT_VERSION")).alias("b"))
+    return best.select("CRASH_ID", "b.RPT_VERSION", "b.alert_received_ts")
 
 
 # ---------------------------------------------------------------- file ingest
