@@ -272,3 +272,17 @@ def severity_by_body_pivot_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def units_per_crash_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes by number of units."""
     return units_per_crash_histogram(tables(spark, data_dir).units)
+
+
+def vin_crash_components(units: DataFrame) -> DataFrame:
+    """Crashes linked, transitively, by sharing a valid VIN; components of two or more crashes."""
+    from crashlens.operators.graph import connected_components
+
+    edges = units.select("CRASH_ID", clean_vin("VIN").alias("VIN")).filter(valid_vin("VIN"))
+    comps = connected_components(edges, "CRASH_ID", "VIN")
+    return comps.filter(F.col("component_size") >= 2)
+
+
+def vin_crash_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of crashes linked by shared vehicles."""
+    return vin_crash_components(tables(spark, data_dir).units)
