@@ -1,11 +1,14 @@
 """Streaming jobs over the crash report feed and over vehicle files landing in a folder.
 
-Every job reads a landing folder as a file stream with a declared schema and
-writes to a Parquet file sink.  The checkpoint records which files each
-micro-batch took and the file sink logs which batches were committed, so a
-job stopped at any point and restarted with the same checkpoint neither loses
-nor repeats a batch; state (latest versions, alerts sent, deduplication keys)
-lives in the checkpointed state store (RocksDB for the larger states).
+Every job reads a landing folder as a file stream with a declared schema.
+Appending jobs write to a Parquet file sink; jobs that keep per-crash state
+(latest versions, alerts sent) run a built-in streaming aggregation in update
+mode and append each micro-batch's changed rows to a changelog folder through
+an idempotent ``foreachBatch`` writer.  The checkpoint records which files
+each micro-batch took, the state store (RocksDB) holds the per-key state, and
+committed batches are never written twice, so a job stopped at any point and
+restarted with the same checkpoint neither loses nor repeats a batch.  All
+state logic runs in the JVM; no Python runs per key.
 
 Each ``start_*`` function starts one query and returns it (or, for the daily
 counts, both of its queries); each ``read_*`` function reads the result
@@ -15,11 +18,9 @@ how a scheduled job is run; otherwise the query keeps running.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crashlens.operators.versions import latest_version
 from crashlens.sources.tables import table_schema
@@ -46,40 +47,57 @@ def _sink(df: DataFrame, out: str, checkpoint: str, available_now: bool, name: s
     return writer.start()
 
 
-# ---------------------------------------------------------------- current crash table
+# ---------------------------------------------------------------- changelog sink
+
+def _append_batch(out: str):
+    """A ``foreachBatch`` writer that stores each micro-batch under ``out/batch_id=<id>``.
+
+    A batch that was already committed is skipped; a batch retried after a
+    failure rewrites only its own folder, so every batch is stored exactly once.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{out}/batch_id={batch_id}"
+        spark = batch.sparkSession
+        jvm = spark._jvm
+        done = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
+        if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+            return
+        batch.write.mode("overwrite").parquet(target)
+    return write
+
+
+def _changelog(df: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
+        .foreachBatch(_append_batch(out))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
 
-def _newer_versions(key, batches, state):
-    """Per crash: emit the batch's highest version only if it beats every version emitted before."""
-    frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    top = rows.loc[[rows["RPT_VERSION"].idxmax()]]
-    best = state.get[0] if state.exists else None
-    version = int(top["RPT_VERSION"].iloc[0])
-    if best is None or version > best:
-        state.update((version,))
-        yield top
-    return
 
+# ---------------------------------------------------------------- current crash table
 
 def start_current_table(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Keep a changelog of new latest report versions from the crash feed.
 
-    A state of one version number per crash decides whether a row is newer
-    than everything already emitted; older versions and repeats emit nothing.
-    ``read_current_table`` folds the changelog into one row per crash.
+    A streaming aggregate keeps, per crash, the row with the highest version
+    (``max`` of a (version, row) struct) in the state store; in update mode
+    each micro-batch emits only the crashes whose latest version changed, so
+    older versions and repeats emit nothing.  ``read_current_table`` folds the
+    changelog into one row per crash.
     """
+    use_rocksdb_state(spark)
     feed = _source(spark, landing, "crashes", files_per_batch)
-    schema = feed.schema
-    newer = feed.groupBy("CRASH_ID").applyInPandasWithState(
-        _newer_versions, outputStructType=schema, stateStructType="version int",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return _sink(newer, changelog, checkpoint, available_now)
+    others = [c for c in feed.columns if c not in ("CRASH_ID", "RPT_VERSION")]
+    best = feed.groupBy("CRASH_ID").agg(
+        F.max(F.struct(F.col("RPT_VERSION").alias("__v"), *[F.col(c) for c in others])).alias("__r"))
+    rows = best.select("CRASH_ID", F.col("__r.__v").alias("RPT_VERSION"), *[F.col(f"__r.{c}") for c in others])
+    return _changelog(rows, changelog, checkpoint, available_now)
 
 
 def read_current_table(spark: SparkSession, changelog: str) -> DataFrame:
     """The current crash table: the latest version of each crash in the changelog."""
-    return latest_version(spark.read.schema(table_schema("crashes")).parquet(changelog))
+    return latest_version(spark.read.schema(table_schema("crashes")).parquet(changelog).drop("batch_id"))
 
 
 # ---------------------------------------------------------------- daily counts
@@ -131,36 +149,23 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
 ALERT_SCHEMA = "CRASH_ID bigint, RPT_VERSION int, alert_received_ts timestamp"
 
 
-def _earliest_fatal(key, batches, state):
-    """Per crash: alert at the first fatal report; correct it if an earlier-received one turns up."""
-    frames = list(batches)
-    rows = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    first = rows.sort_values(["RPT_RECEIVED_TS", "RPT_VERSION"]).iloc[0]
-    received = pd.Timestamp(first["RPT_RECEIVED_TS"])
-    candidate = (received.value, int(first["RPT_VERSION"]))
-    if state.exists and tuple(state.get) <= candidate:
-        return
-    state.update(candidate)
-    yield pd.DataFrame({"CRASH_ID": [first["CRASH_ID"]], "RPT_VERSION": [first["RPT_VERSION"]],
-                        "alert_received_ts": [first["RPT_RECEIVED_TS"]]})
-
-
 def start_fatal_alerts(spark: SparkSession, landing: str, out: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Write one alert per crash when its first FATAL report arrives.
 
-    The state of an alerted crash is the (received time, version) of its alert,
-    so a repeat or a later report never raises a second alert.  Reports can
-    arrive out of receive order; should a FATAL report received earlier than the
-    alerted one arrive later, a correction row is written, and
-    ``read_fatal_alerts`` keeps the earliest row of each crash.
+    A streaming aggregate keeps, per crash, the earliest FATAL report by
+    (received time, version).  In update mode a crash is emitted only when
+    that changes: once at its first FATAL report, and again only if a report
+    received even earlier arrives later (a correction).  Repeats and later
+    reports never raise a second alert; ``read_fatal_alerts`` keeps the
+    earliest row of each crash.
     """
+    use_rocksdb_state(spark)
     feed = _source(spark, landing, "crashes", files_per_batch)
-    fatal = feed.filter(F.col("CRASH_SEV_ID") == "FATAL").select("CRASH_ID", "RPT_VERSION", "RPT_RECEIVED_TS")
-    alerts = fatal.groupBy("CRASH_ID").applyInPandasWithState(
-        _earliest_fatal, outputStructType=ALERT_SCHEMA, stateStructType="received_us long, version int",
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-    return _sink(alerts, out, checkpoint, available_now)
+    first = feed.filter(F.col("CRASH_SEV_ID") == "FATAL").groupBy("CRASH_ID").agg(
+        F.min(F.struct(F.col("RPT_RECEIVED_TS").alias("alert_received_ts"), "RPT_VERSION")).alias("a"))
+    alerts = first.select("CRASH_ID", "a.RPT_VERSION", "a.alert_received_ts")
+    return _changelog(alerts, out, checkpoint, available_now)
 
 
 def read_fatal_alerts(spark: SparkSession, out: str) -> DataFrame:
