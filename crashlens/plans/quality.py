@@ -76,9 +76,16 @@ def code_book_fields(code_book: DataFrame, columns: list[str]) -> list[str]:
     return [c for c in columns if c in present]
 
 
-def flag_invalid_labels(df: DataFrame, code_book: DataFrame, checked: list[str]) -> DataFrame:
-    """Add ``failed_columns``: the checked columns whose non-NULL value the dictionary lacks."""
-    labels = bounded_broadcast(code_book.select("FIELD_NAME", "CODE_LABEL").distinct())
+def dictionary_labels(code_book: DataFrame) -> DataFrame:
+    """The distinct (FIELD_NAME, CODE_LABEL) pairs, marked for broadcast when small enough."""
+    return bounded_broadcast(code_book.select("FIELD_NAME", "CODE_LABEL").distinct())
+
+
+def flag_invalid_labels(df: DataFrame, labels: DataFrame, checked: list[str]) -> DataFrame:
+    """Add ``failed_columns``: the checked columns whose non-NULL value ``labels`` lacks.
+
+    ``labels`` holds (FIELD_NAME, CODE_LABEL) pairs, see ``dictionary_labels``.
+    """
     out = df
     for i, col in enumerate(checked):
         valid = labels.filter(F.col("FIELD_NAME") == col) \
@@ -110,9 +117,11 @@ def validate_labels(frames: dict[str, DataFrame], code_book: DataFrame, out_dir:
     part keeps ``failed_columns``.  Returns the bad values with their row counts.
     """
     results = []
+    labels = dictionary_labels(code_book)
+    described = set(code_book_fields(code_book, sorted({c for df in frames.values() for c in df.columns})))
     for name, df in frames.items():
-        checked = code_book_fields(code_book, [c for c, t in df.dtypes if t == "string"])
-        flagged = flag_invalid_labels(df, code_book, checked)
+        checked = [c for c, t in df.dtypes if t == "string" and c in described]
+        flagged = flag_invalid_labels(df, labels, checked)
         flagged.withColumn("quarantined", F.size("failed_columns") > 0) \
             .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out_dir}/{name}")
         stored = df.sparkSession.read.parquet(f"{out_dir}/{name}") \

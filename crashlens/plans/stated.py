@@ -91,7 +91,7 @@ def licensed_hit_and_run(units: DataFrame, person: DataFrame) -> Analysis:
 
 def states_without_females(person: DataFrame) -> Analysis:
     """The licence state with the most crashes that involved no female person."""
-    female = person.filter(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID")
+    female = person.filter(F.col("PRSN_GNDR_ID") == "FEMALE").select("CRASH_ID").distinct()
     rest = person.join(female, "CRASH_ID", "left_anti").filter(is_known("DRVR_LIC_STATE_ID"))
     per_state = rest.select("CRASH_ID", "DRVR_LIC_STATE_ID").distinct() \
         .groupBy("DRVR_LIC_STATE_ID").agg(F.count(F.lit(1)).alias("crash_count"))
