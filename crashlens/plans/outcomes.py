@@ -286,3 +286,56 @@ def vin_crash_components(units: DataFrame) -> DataFrame:
 def vin_crash_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of crashes linked by shared vehicles."""
     return vin_crash_components(tables(spark, data_dir).units)
+
+
+# Factor labels that name no contributing factor.
+FACTOR_SENTINELS = ["NA", "NONE", "UNKNOWN"]
+
+
+def contributing_factor_ranking(units: DataFrame, current: DataFrame) -> DataFrame:
+    """Per contributing factor (either factor column, exact text): vehicles and crashes citing it,
+    and how many of those crashes are currently reported fatal."""
+    pairs = F.explode(F.array("CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"))
+    cited = units.select(*UNIT_KEY, pairs.alias("factor")) \
+        .filter(F.col("factor").isNotNull() & ~F.col("factor").isin(FACTOR_SENTINELS)).distinct()
+    fatal = current.filter(F.col("CRASH_SEV_ID") == "FATAL").select("CRASH_ID").withColumn("fatal", F.lit(1))
+    rows = cited.join(fatal, "CRASH_ID", "left")
+    out = rows.groupBy("factor").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.countDistinct("CRASH_ID").alias("crashes"),
+        F.countDistinct(F.when(F.col("fatal") == 1, F.col("CRASH_ID"))).alias("fatal_crashes"))
+    return out.withColumn("fatal_share", F.col("fatal_crashes") / F.col("crashes"))
+
+
+def out_of_state_drivers(units: DataFrame, person: DataFrame) -> DataFrame:
+    """Per plate state: vehicles whose driver holds a licence of another state.
+
+    Vehicles and drivers are matched on the unit key; states are compared
+    trimmed and upper-cased, and only known states (not NULL, 'NA', 'UN' or
+    blank) take part.
+    """
+    def known(c):
+        v = clean_label(F.col(c))
+        return v.isNotNull() & ~v.isin("NA", "UN", "")
+    plates = units.filter(known("VEH_LIC_STATE_ID")) \
+        .select(*UNIT_KEY, clean_label(F.col("VEH_LIC_STATE_ID")).alias("plate_state")).distinct()
+    drivers = person.filter((F.col("PRSN_TYPE_ID") == "DRIVER") & known("DRVR_LIC_STATE_ID")) \
+        .select(*UNIT_KEY, clean_label(F.col("DRVR_LIC_STATE_ID")).alias("licence_state")).distinct()
+    pairs = plates.join(drivers, UNIT_KEY, "inner")
+    per_unit = pairs.groupBy(*UNIT_KEY, "plate_state").agg(
+        F.max((F.col("licence_state") != F.col("plate_state")).cast("int")).alias("other"))
+    out = per_unit.groupBy("plate_state").agg(
+        F.count(F.lit(1)).alias("vehicles"), F.sum("other").cast("bigint").alias("out_of_state"))
+    return out.withColumn("out_of_state_share", F.col("out_of_state") / F.col("vehicles"))
+
+
+def contributing_factor_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contributing factors with the vehicles, crashes and fatal crashes citing them."""
+    from crashlens.plans.crashes import current_crashes
+    t = tables(spark, data_dir)
+    return contributing_factor_ranking(t.units, current_crashes(t.crashes))
+
+
+def out_of_state_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of vehicles per plate state driven by a driver licensed elsewhere."""
+    t = tables(spark, data_dir)
+    return out_of_state_drivers(t.units, t.primary_person)
