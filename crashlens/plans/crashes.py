@@ -141,15 +141,20 @@ def secondary_crash_sessions(current: DataFrame, gap_minutes: int = 30) -> DataF
         .select("CRASH_ID", "session_id", "session_start", "session_size")
 
 
-def export_by_month(current: DataFrame, folder: str) -> None:
+def export_by_month(current: DataFrame, folder: str, writers_per_month: int = 8,
+                    rows_per_file: int = 5_000_000) -> None:
     """Write the current table partitioned by crash month ('yyyy-MM', NULL for no time).
 
-    With dynamic partition overwrite, rewriting a month replaces only that
-    month's folder.
+    Rows are shuffled on (month, a hash of CRASH_ID modulo ``writers_per_month``),
+    so each month is written by up to that many tasks instead of one, and no
+    file holds more than ``rows_per_file`` rows.  With dynamic partition
+    overwrite, rewriting a month replaces only that month's folder.
     """
     out = current.withColumn("month", F.date_format("CRASH_TS", "yyyy-MM"))
-    out.repartition("month").write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("month").parquet(folder)
+    salt = F.pmod(F.xxhash64("CRASH_ID"), F.lit(writers_per_month))
+    out.repartition(F.col("month"), salt).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file) \
+        .partitionBy("month").parquet(folder)
 
 
 # ---------------------------------------------------------------- jobs

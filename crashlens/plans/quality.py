@@ -113,19 +113,22 @@ def bad_label_counts(flagged: DataFrame, table: str, checked: list[str]) -> Data
 def validate_labels(frames: dict[str, DataFrame], code_book: DataFrame, out_dir: str) -> DataFrame:
     """Quarantine rows with labels the dictionary lacks; keep the rest in a clean table.
 
-    Each table is written once, partitioned by ``quarantined``; the quarantined
-    part keeps ``failed_columns``.  Returns the bad values with their row counts.
+    For each table, rows with an unknown label go to ``out_dir/quarantine/<table>``
+    with their ``failed_columns``, and all other rows, unchanged, to
+    ``out_dir/clean/<table>``.  Returns the bad values with their row counts,
+    read from the quarantine tables.
     """
     results = []
     labels = dictionary_labels(code_book)
     described = set(code_book_fields(code_book, sorted({c for df in frames.values() for c in df.columns})))
+    spark = code_book.sparkSession
     for name, df in frames.items():
         checked = [c for c, t in df.dtypes if t == "string" and c in described]
         flagged = flag_invalid_labels(df, labels, checked)
-        flagged.withColumn("quarantined", F.size("failed_columns") > 0) \
-            .write.mode("errorifexists").partitionBy("quarantined").parquet(f"{out_dir}/{name}")
-        stored = df.sparkSession.read.parquet(f"{out_dir}/{name}") \
-            .filter(F.col("quarantined").cast("string") == "true")
+        bad = F.size("failed_columns") > 0
+        flagged.filter(bad).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
+        flagged.filter(~bad).select(*df.columns).write.mode("errorifexists").parquet(f"{out_dir}/clean/{name}")
+        stored = spark.read.parquet(f"{out_dir}/quarantine/{name}")
         results.append(bad_label_counts(stored, name, checked))
     return reduce(DataFrame.unionByName, results)
 

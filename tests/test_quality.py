@@ -83,3 +83,15 @@ def test_normalization_map_brute_force(spark, odd):
         assert got[k].rows == n and got[k].clean_value == clean
         assert got[k].in_code_book == ((k[1], clean) in book)
         assert clean.strip(" ").upper() == clean
+
+
+def test_quarantine_and_clean_tables_split_rows(spark, odd, tmp_path):
+    from crashlens.plans.quality import validate_labels
+    t = tables(spark, odd)
+    validate_labels({"units": t.units}, t.code_book, str(tmp_path))
+    clean = spark.read.parquet(str(tmp_path / "clean" / "units"))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "units"))
+    assert clean.columns == t.units.columns
+    assert clean.count() + quarantine.count() == t.units.count()
+    assert quarantine.filter(F.size("failed_columns") == 0).count() == 0
+    assert rows_of(clean.unionByName(quarantine.drop("failed_columns"))) == rows_of(t.units)
