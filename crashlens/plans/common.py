@@ -35,3 +35,24 @@ def store(spark: SparkSession, name: str, df: DataFrame, file_format: str = "par
     writer = df.write.mode("errorifexists").format(file_format)
     writer.save(path)
     return path
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark actions from a few driver threads and return their results in order.
+
+    Spark schedules jobs submitted from several threads side by side, so small
+    independent writes share the executors instead of waiting for each other.
+    The first error is raised after all tasks have finished.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if max_workers <= 1 or len(tasks) <= 1:
+        return [task() for task in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(task) for task in tasks]
+        errors = [f.exception() for f in futures]
+    for err in errors:
+        if err is not None:
+            raise err
+    return [f.result() for f in futures]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import clean_label, first_digits_int, lenient_int
-from crashlens.plans.common import tables
+from crashlens.plans.common import run_concurrently, tables
 from crashlens.session import new_run_dir
 from crashlens.sources.tables import CRASH_TABLES
 
@@ -52,15 +52,17 @@ def remove_exact_duplicates(frames: dict[str, DataFrame], out_dir: str) -> list[
     Returns (table_name, row_count, distinct_rows, removed_rows) per table; both
     counts come from observations on the one write.
     """
-    report = []
-    for name, df in frames.items():
-        before, before_count = _count(f"{name}_in")
-        after, after_count = _count(f"{name}_out")
-        clean = df.observe(before, before_count).distinct().observe(after, after_count)
-        clean.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-        n_in, n_out = int(before.get["rows"]), int(after.get["rows"])
-        report.append((name, n_in, n_out, n_in - n_out))
-    return report
+    def copy(name: str, df: DataFrame):
+        def task():
+            before, before_count = _count(f"{name}_in")
+            after, after_count = _count(f"{name}_out")
+            clean = df.observe(before, before_count).distinct().observe(after, after_count)
+            clean.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+            n_in, n_out = int(before.get["rows"]), int(after.get["rows"])
+            return name, n_in, n_out, n_in - n_out
+        return task
+
+    return run_concurrently([copy(n, df) for n, df in frames.items()])
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
@@ -122,15 +124,20 @@ def validate_labels(frames: dict[str, DataFrame], code_book: DataFrame, out_dir:
     labels = dictionary_labels(code_book)
     described = set(code_book_fields(code_book, sorted({c for df in frames.values() for c in df.columns})))
     spark = code_book.sparkSession
+    writes = []
     for name, df in frames.items():
         checked = [c for c, t in df.dtypes if t == "string" and c in described]
         flagged = flag_invalid_labels(df, labels, checked)
         bad = F.size("failed_columns") > 0
-        flagged.filter(bad).write.mode("errorifexists").parquet(f"{out_dir}/quarantine/{name}")
-        flagged.filter(~bad).select(*df.columns).write.mode("errorifexists").parquet(f"{out_dir}/clean/{name}")
-        stored = spark.read.parquet(f"{out_dir}/quarantine/{name}")
-        results.append(bad_label_counts(stored, name, checked))
-    return reduce(DataFrame.unionByName, results)
+        writes.append(lambda f=flagged, n=name, b=bad: f.filter(b).write.mode("errorifexists")
+                      .parquet(f"{out_dir}/quarantine/{n}"))
+        writes.append(lambda f=flagged, n=name, b=bad, cols=df.columns: f.filter(~b).select(*cols)
+                      .write.mode("errorifexists").parquet(f"{out_dir}/clean/{n}"))
+        results.append((name, checked))
+    run_concurrently(writes)
+    return reduce(DataFrame.unionByName, [
+        bad_label_counts(spark.read.parquet(f"{out_dir}/quarantine/{name}"), name, checked)
+        for name, checked in results])
 
 
 def sentinel_profile(df: DataFrame, table: str) -> DataFrame:
@@ -195,14 +202,20 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and quarantine child rows whose parent crash, unit or person is missing."""
     t = tables(spark, data_dir)
     out_dir = new_run_dir(spark, "orphan_references")
-    report = []
-    for i, (relation, child, parent, key) in enumerate(RELATIONS):
-        child_df = t.table(child)
-        seen, seen_count = _count(f"child_{i}")
-        lost, lost_count = _count(f"orphan_{i}")
-        found = orphans(child_df.observe(seen, seen_count), t.table(parent), key).observe(lost, lost_count)
-        found.write.mode("errorifexists").parquet(f"{out_dir}/{child}_to_{parent}")
-        report.append((relation, int(seen.get["rows"]), int(lost.get["rows"])))
+
+    def check(i: int, relation: str, child: str, parent: str, key: list[str]):
+        def task():
+            seen, seen_count = _count(f"child_{i}")
+            lost, lost_count = _count(f"orphan_{i}")
+            found = orphans(t.table(child).observe(seen, seen_count), t.table(parent), key) \
+                .observe(lost, lost_count)
+            found.write.mode("errorifexists").parquet(f"{out_dir}/{child}_to_{parent}")
+            return relation, int(seen.get["rows"]), int(lost.get["rows"])
+        return task
+
+    for name in {n for _, c, p, _ in RELATIONS for n in (c, p)}:
+        t.table(name)
+    report = run_concurrently([check(i, *rel) for i, rel in enumerate(RELATIONS)])
     return spark.createDataFrame(report, "relation string, child_rows bigint, orphan_rows bigint")
 
 
