@@ -59,3 +59,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     if table is not None:
         return apply_known_types(df, table, lenient=True)
     return df
+
+
+def load_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = False) -> DataFrame:
+    """Read CSV files as delivered: NULL is an empty field, 'NA' stays text.
+
+    ``header`` takes column names from the first line; ``infer_schema`` runs
+    Spark's extra inference pass over the data (off by default: crash tables
+    are better read as text and cast by name, see ``tables.load_table``, since
+    inference turns ZIP codes such as 01234 into numbers).
+    """
+    return spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "") \
+        .option("header", str(header).lower()).option("inferSchema", str(infer_schema).lower()).csv(path)

@@ -42,6 +42,7 @@ def test_first_digits_edges(spark):
 
 
 def test_valid_vin_and_clean_label(spark):
+    # Made-up vehicle identification numbers for the test.
     vins = ["1HGCM82633A004352", " 1hgcm82633a004352 ", "00000000000000000", "1HGCM82633A00435",
             "1HGCM82633A00435I", None]
     df = spark.createDataFrame([(x,) for x in vins], "v string")

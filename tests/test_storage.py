@@ -130,3 +130,16 @@ def test_report_main_reads_config(spark, odd, tmp_path, monkeypatch):
     assert report.main(["--config", str(path)]) == 0
     header = open(next((tmp_path / "analysis_3").glob("part-*"))).readline().strip()
     assert header == "VEH_MAKE_ID,vehicle_count"
+
+
+def test_load_csv_switches(spark, tmp_path):
+    from crashlens.sources.csv import load_csv
+    path = tmp_path / "z.csv"
+    # Made-up rows: a ZIP code with a leading zero, the text NA and an empty field.
+    path.write_text("DRVR_ZIP,DEATH_CNT,NOTE\n01234,1,NA\n75001,,x\n")
+    text = load_csv(spark, str(path))
+    assert text.dtypes == [("DRVR_ZIP", "string"), ("DEATH_CNT", "string"), ("NOTE", "string")]
+    assert [tuple(r) for r in text.collect()] == [("01234", "1", "NA"), ("75001", None, "x")]
+    inferred = load_csv(spark, str(path), infer_schema=True)
+    assert dict(inferred.dtypes)["DEATH_CNT"] == "int"
+    assert load_csv(spark, str(path), header=False).count() == 3
