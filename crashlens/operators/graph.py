@@ -7,9 +7,13 @@ smallest label of its vehicles.  Labels only decrease, and after as many
 rounds as the longest chain of links they stop changing; each component is
 then labelled by its smallest crash id.
 
+Each round also jumps pointers: a crash takes the label of its label, which
+is in the same component.  Chains of links then shrink geometrically, so the
+number of rounds grows with the logarithm of the longest chain rather than
+with its length.
+
 Each round is two hash aggregates (a vehicle seen in very many crashes is
-reduced map-side, so it does not make a hot task) and two joins on the edge
-list.  The label table is checkpointed each round to the session's reliable
+reduced map-side, so it does not make a hot task) and three joins.  The label table is checkpointed each round to the session's reliable
 checkpoint folder, so the plan does not grow with the number of rounds and a
 lost executor costs one round, not the whole history.
 """
@@ -35,9 +39,11 @@ def connected_components(edges: DataFrame, node: str, via: str, max_rounds: int
     for _ in range(max_rounds):
         via_label = links.join(labels, node).groupBy(via).agg(F.min("label").alias("label"))
         proposed = links.join(via_label, via).groupBy(node).agg(F.min("label").alias("new"))
-        nxt = labels.join(proposed, node, "left") \
-            .select(node, F.least("label", F.coalesce("new", "label")).alias("label"), "label") \
-            .toDF(node, "label", "old").checkpoint()
+        stepped = labels.join(proposed, node, "left") \
+            .select(node, F.least("label", F.coalesce("new", "label")).alias("label"), F.col("label").alias("old"))
+        hop = stepped.select(F.col(node).alias("__via"), F.col("label").alias("__hop"))
+        nxt = stepped.join(hop, stepped["label"] == hop["__via"], "left") \
+            .select(node, F.least("label", F.coalesce("__hop", "label")).alias("label"), "old").checkpoint()
         changed = nxt.filter(F.col("label") != F.col("old")).limit(1).count()
         labels = nxt.select(node, "label")
         if not changed:

@@ -134,3 +134,15 @@ def test_cluster_profiles_cover_all_crashes(spark, sf001):
     current = current_crashes(tables(spark, sf001).crashes).filter(F.col("CRASH_TS").isNotNull()).count()
     assert sum(r.crashes for r in out) == current
     assert all(0 <= r.top_county_share <= 1 for r in out)
+
+
+def test_components_on_a_long_chain(spark):
+    from crashlens.operators.graph import connected_components
+    # A chain of 200 crashes, each sharing a vehicle with the next, plus a separate pair.
+    edges = [(i, f"V{i}") for i in range(200)] + [(i + 1, f"V{i}") for i in range(199)]
+    edges += [(1000, "W"), (1001, "W"), (1002, "X")]
+    df = spark.createDataFrame(edges, "CRASH_ID long, VIN string")
+    got = {r.CRASH_ID: (r.component_id, r.component_size) for r in connected_components(df, "CRASH_ID", "VIN").collect()}
+    assert all(got[i] == (0, 200) for i in range(200))
+    assert got[1000] == got[1001] == (1000, 2)
+    assert got[1002] == (1002, 1)
