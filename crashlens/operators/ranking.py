@@ -8,8 +8,9 @@ Scale notes: counts and sums are hash aggregates with map-side partial
 aggregation, so a hot key costs one row per partition before the shuffle.
 Top-k is planned as ``TakeOrderedAndProject`` (a per-partition top-k, then a
 merge of at most k rows per partition), never a full sort.  Per-group winners
-use a ``min(struct)`` aggregate instead of a window, so no group is ever
-gathered and sorted in one task.
+use a ``min(struct)`` aggregate over the already-counted (group, value) rows
+instead of a window; it is sort-based with map-side partial aggregation, so no
+group is ever gathered whole in one task.
 """
 
 from __future__ import annotations

@@ -1,10 +1,11 @@
 """Latest version per key, for feeds that send amendments of earlier records.
 
-The latest row of each key is found with one hash aggregate over
-``max(struct(version, row))``: partial aggregation keeps one row per key and
-partition before the shuffle, so a key with many versions, or a partition full
-of one hot key, never has to be sorted or gathered in one task as a window
-would.  Rows equal in (key, version) must be identical, which makes the
+The latest row of each key is found with one aggregate over
+``max(struct(version, row))``.  Spark runs it sort-based (a struct buffer is
+not hash-aggregatable) but with map-side partial aggregation, so each
+partition sends at most one row per key to the shuffle: a key with many
+versions, or a partition full of one hot key, is never gathered in one task
+as a window over the key would be, and the sorts spill to disk as needed.  Rows equal in (key, version) must be identical, which makes the
 choice among them immaterial.
 """
 
