@@ -5,8 +5,9 @@ The latest row of each key is found with one aggregate over
 not hash-aggregatable) but with map-side partial aggregation, so each
 partition sends at most one row per key to the shuffle: a key with many
 versions, or a partition full of one hot key, is never gathered in one task
-as a window over the key would be, and the sorts spill to disk as needed.  Rows equal in (key, version) must be identical, which makes the
-choice among them immaterial.
+as a window over the key would be, and the sorts spill to disk as needed.
+Rows equal in (key, version) must be identical, which makes the choice among
+them immaterial.
 """
 
 from __future__ import annotations
