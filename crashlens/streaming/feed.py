@@ -117,7 +117,8 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def start_daily_counts(spark: SparkSession, landing: str, out: str, late_out: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int | None = None,
-                       late_days: int = LATE_DAYS) -> tuple[StreamingQuery, StreamingQuery]:
+                       late_days: int = LATE_DAYS,
+                       state_horizon_days: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """New (day, crash) keys of on-time reports, and the late reports as a side output.
 
     Whether a report is on time depends only on its own two timestamps, so the
@@ -126,12 +127,21 @@ def start_daily_counts(spark: SparkSession, landing: str, out: str, late_out: st
     can bound the deduplication state without dropping on-time reports; the
     (day, crash) keys seen so far are kept in the checkpointed state store
     instead, one small entry per crash day.
+
+    A feed known to arrive roughly in crash-time order can bound that state
+    with ``state_horizon_days``: keys older than the latest crash time seen
+    minus that many days are dropped from the state, and reports arriving
+    behind that horizon are not counted.
     """
     use_rocksdb_state(spark)
     feed = _source(spark, landing, "crashes", files_per_batch)
     keys = feed.filter(on_time(late_days)) \
-        .select(F.to_date("CRASH_TS").alias("day"), "CRASH_ID") \
-        .dropDuplicates(["day", "CRASH_ID"])
+        .select(F.to_date("CRASH_TS").alias("day"), "CRASH_ID", "CRASH_TS")
+    if state_horizon_days is None:
+        keys = keys.dropDuplicates(["day", "CRASH_ID"]).drop("CRASH_TS")
+    else:
+        keys = keys.withWatermark("CRASH_TS", f"{state_horizon_days} days") \
+            .dropDuplicatesWithinWatermark(["day", "CRASH_ID"]).drop("CRASH_TS")
     late = feed.filter(~F.coalesce(on_time(late_days), F.lit(False)))
     q1 = _sink(keys, out, f"{checkpoint}/keys", available_now)
     q2 = _sink(late, late_out, f"{checkpoint}/late", available_now)

@@ -143,3 +143,25 @@ def test_load_csv_switches(spark, tmp_path):
     inferred = load_csv(spark, str(path), infer_schema=True)
     assert dict(inferred.dtypes)["DEATH_CNT"] == "int"
     assert load_csv(spark, str(path), header=False).count() == 3
+
+
+def test_report_reads_csv_inputs(spark, odd, tmp_path):
+    from crashlens.sources.csv import write_csv
+    names = {v: k for k, v in report.CONFIG_TABLE_NAMES.items()}
+    paths = {}
+    for table in names:
+        folder = str(tmp_path / "in" / table)
+        write_csv(tables(spark, odd).table(table), folder, null_value="")
+        paths[names[table]] = folder
+    outputs = {f"task_{i}": str(tmp_path / "csv_in" / f"a{i}") for i in range(1, 11)}
+    from_csv = report.run_report(spark, {"data_file_name": paths, "output_path": outputs,
+                                         "file_format": "parquet", "input_format": "csv"}).collect()
+    outputs2 = {f"task_{i}": str(tmp_path / "pq_in" / f"a{i}") for i in range(1, 11)}
+    pq_paths = {names[t]: f"{odd}/{t}.parquet" for t in names}
+    from_parquet = report.run_report(spark, {"data_file_name": pq_paths, "output_path": outputs2,
+                                             "file_format": "parquet"}).collect()
+    assert from_csv == from_parquet
+    for i in (3, 5, 8):
+        a = spark.read.parquet(outputs[f"task_{i}"])
+        b = spark.read.parquet(outputs2[f"task_{i}"])
+        assert rows_of(a) == rows_of(b)
