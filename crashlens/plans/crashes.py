@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashlens.functions.times import utc_date, utc_hour, utc_month_start, utc_month_text, utc_weekday
 from crashlens.operators.sessions import gap_sessions
 from crashlens.operators.versions import latest_version, merge_latest
 from crashlens.plans.common import store, tables
@@ -34,7 +35,7 @@ def _flag_count(cond) -> "F.Column":
 
 
 def _utc_month(ts: str = "CRASH_TS"):
-    return F.trunc(F.to_date(F.col(ts)), "month")
+    return utc_month_start(ts)
 
 
 def county_monthly_severity(current: DataFrame) -> DataFrame:
@@ -54,7 +55,7 @@ def daily_crash_trend(current: DataFrame, days: int = 7) -> DataFrame:
     not a window over all days in one partition.
     """
     per_day = current.filter(F.col("CRASH_TS").isNotNull()) \
-        .groupBy(F.to_date("CRASH_TS").alias("day")).agg(F.count(F.lit(1)).alias("crashes"))
+        .groupBy(utc_date("CRASH_TS").alias("day")).agg(F.count(F.lit(1)).alias("crashes"))
     bounds = per_day.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = bounds.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     spread = per_day.select(F.explode(F.sequence(F.col("day"), F.date_add("day", days - 1))).alias("day"),
@@ -68,8 +69,7 @@ def daily_crash_trend(current: DataFrame, days: int = 7) -> DataFrame:
 def hour_weekday_profile(current: DataFrame) -> DataFrame:
     """Crashes and fatal crashes by ISO weekday (1 = Monday) and hour."""
     rows = current.filter(F.col("CRASH_TS").isNotNull())
-    weekday = ((F.dayofweek("CRASH_TS") + 5) % 7 + 1).cast("int")
-    return rows.groupBy(weekday.alias("weekday"), F.hour("CRASH_TS").cast("int").alias("hour")).agg(
+    return rows.groupBy(utc_weekday("CRASH_TS").alias("weekday"), utc_hour("CRASH_TS").alias("hour")).agg(
         F.count(F.lit(1)).alias("crashes"),
         _flag_count(F.col("CRASH_SEV_ID") == FATAL).alias("fatal_crashes"))
 
@@ -150,7 +150,7 @@ def export_by_month(current: DataFrame, folder: str, writers_per_month: int = 8,
     file holds more than ``rows_per_file`` rows.  With dynamic partition
     overwrite, rewriting a month replaces only that month's folder.
     """
-    out = current.withColumn("month", F.date_format("CRASH_TS", "yyyy-MM"))
+    out = current.withColumn("month", utc_month_text("CRASH_TS"))
     salt = F.pmod(F.xxhash64("CRASH_ID"), F.lit(writers_per_month))
     out.repartition(F.col("month"), salt).write.mode("overwrite") \
         .option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", rows_per_file) \

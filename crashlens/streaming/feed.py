@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from crashlens.functions.times import utc_date
 from crashlens.operators.versions import latest_version
 from crashlens.sources.tables import table_schema
 
@@ -136,7 +137,7 @@ def start_daily_counts(spark: SparkSession, landing: str, out: str, late_out: st
     use_rocksdb_state(spark)
     feed = _source(spark, landing, "crashes", files_per_batch)
     keys = feed.filter(on_time(late_days)) \
-        .select(F.to_date("CRASH_TS").alias("day"), "CRASH_ID", "CRASH_TS")
+        .select(utc_date("CRASH_TS").alias("day"), "CRASH_ID", "CRASH_TS")
     if state_horizon_days is None:
         keys = keys.dropDuplicates(["day", "CRASH_ID"]).drop("CRASH_TS")
     else:

@@ -54,3 +54,25 @@ def test_sessions_cross_bucket_boundaries(spark):
     assert all(out[i] == t0 for i in range(7))
     assert out[10] == t0 + dt.timedelta(hours=5)
     assert out[11] == t0 + dt.timedelta(minutes=10)
+
+
+@pytest.mark.parametrize("name", ["county_monthly_severity", "daily_crash_trend", "hour_weekday_profile",
+                                  "late_report_audit", "crash_month_partitioned_export"])
+def test_calendar_fields_are_utc_in_any_session_zone(spark, odd, name):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(JOBS[name](spark, odd), odd, load(name))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_utc_helpers(spark):
+    from crashlens.functions.times import utc_date, utc_hour, utc_month_text, utc_weekday
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        df = spark.sql("SELECT TIMESTAMP'2024-03-31 23:30:00 UTC' AS ts")
+        r = df.select(utc_date("ts"), utc_hour("ts"), utc_weekday("ts"), utc_month_text("ts")).first()
+        assert tuple(r) == (dt.date(2024, 3, 31), 23, 7, "2024-03")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
