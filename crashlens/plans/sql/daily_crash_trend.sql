@@ -1,5 +1,5 @@
 WITH cur AS (SELECT * FROM crashes QUALIFY row_number() OVER (PARTITION BY CRASH_ID ORDER BY RPT_VERSION DESC) = 1),
-per_day AS (SELECT CAST(CRASH_TS AS DATE) AS day, count(*) AS crashes FROM cur WHERE CRASH_TS IS NOT NULL GROUP BY 1),
+per_day AS (SELECT CAST(timezone('UTC', CRASH_TS) AS DATE) AS day, count(*) AS crashes FROM cur WHERE CRASH_TS IS NOT NULL GROUP BY 1),
 days AS (SELECT CAST(d AS DATE) AS day FROM (SELECT min(day) AS lo, max(day) AS hi FROM per_day),
          generate_series(lo, hi, INTERVAL 1 DAY) AS t(d)),
 filled AS (SELECT days.day, coalesce(per_day.crashes, 0) AS crashes FROM days LEFT JOIN per_day USING (day))
