@@ -65,12 +65,13 @@ def rank_slice(df: DataFrame, keys, measure: Column, first: int, last: int,
 
 
 def top_per_group(df: DataFrame, group, value: str, n: int = 1, count_name: str | None = None,
-                  drop_null_values: bool = True) -> DataFrame:
+                  drop_null_values: bool = True, rank_name: str | None = None) -> DataFrame:
     """The ``n`` most frequent values of ``value`` within each group.
 
     Counts rows per (group, value); ties go to the smaller value.  For n = 1
     the winner is a ``min(struct(-count, value))`` hash aggregate.  For larger n
     a ranked window is used, which Spark limits per group before sorting.
+    ``rank_name`` adds each value's rank (1 for the most frequent).
     """
     group = _as_list(group)
     rows = df.filter(F.col(value).isNotNull()) if drop_null_values else df
@@ -79,10 +80,11 @@ def top_per_group(df: DataFrame, group, value: str, n: int = 1, count_name: str
         best = counts.groupBy(*group).agg(
             F.min(F.struct((-F.col("__n")).alias("neg"), F.col(value).alias("v"))).alias("__best"))
         out = best.select(*group, F.col("__best.v").alias(value),
-                          (-F.col("__best.neg")).alias("__n"))
+                          (-F.col("__best.neg")).alias("__n"), F.lit(1).alias("__r"))
     else:
         w = Window.partitionBy(*group).orderBy(F.col("__n").desc(), F.col(value).asc_nulls_last())
-        out = counts.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= n).drop("__r")
+        out = counts.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= n)
+    out = out.withColumnRenamed("__r", rank_name) if rank_name else out.drop("__r")
     if count_name:
         return out.withColumnRenamed("__n", count_name)
     return out.drop("__n")

@@ -339,3 +339,18 @@ def out_of_state_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of vehicles per plate state driven by a driver licensed elsewhere."""
     t = tables(spark, data_dir)
     return out_of_state_drivers(t.units, t.primary_person)
+
+
+def top_makes_per_plate_state(units: DataFrame, n: int = 3) -> DataFrame:
+    """The ``n`` makes with most units rows in each known plate state (exact text; not NULL or 'NA')."""
+    from crashlens.functions.labels import is_known
+    from crashlens.operators.ranking import top_per_group
+
+    rows = units.filter(is_known("VEH_LIC_STATE_ID") & F.col("VEH_MAKE_ID").isNotNull())
+    out = top_per_group(rows, "VEH_LIC_STATE_ID", "VEH_MAKE_ID", n, count_name="vehicles", rank_name="rank")
+    return out.select("VEH_LIC_STATE_ID", "VEH_MAKE_ID", "vehicles", F.col("rank").cast("int"))
+
+
+def top_makes_per_plate_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three most common makes of each plate state."""
+    return top_makes_per_plate_state(tables(spark, data_dir).units)
