@@ -16,11 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.functions.labels import any_contains, is_known, lenient_int, licensed, not_in_labels
+from crashlens.functions.labels import any_contains, any_of, is_known, lenient_int, licensed, not_in_labels
 from crashlens.operators.joins import join_count
 from crashlens.operators.ranking import (
-    count_groups, keep_most_frequent, most_frequent_values, rank_slice, sort_groups,
-    top_by, top_per_group,
+    count_groups, keep_most_frequent, most_frequent_values, rank_slice, sort_groups, top_by,
 )
 from crashlens.plans.common import Analysis, store, tables
 
@@ -128,7 +127,6 @@ def alcohol_zip_codes(units: DataFrame, person: DataFrame, k: int = 5) -> Analys
 
 def damage_over(level: int, *columns):
     """True when any of the damage columns reads as a bare number above ``level``."""
-    from crashlens.functions.labels import any_of
     return any_of([lenient_int(c) > level for c in columns])
 
 

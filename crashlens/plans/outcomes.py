@@ -12,9 +12,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import (
-    INJURY_LABELS, age_band, any_contains, any_of, clean_label, clean_vin, valid_vin,
+    INJURY_LABELS, age_band, any_contains, any_of, clean_label, clean_vin, is_known, valid_vin,
 )
+from crashlens.operators.graph import connected_components
+from crashlens.operators.ranking import top_per_group
 from crashlens.plans.common import store, tables
+from crashlens.plans.crashes import current_crashes
 
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
@@ -276,8 +279,6 @@ def units_per_crash_histogram_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def vin_crash_components(units: DataFrame) -> DataFrame:
     """Crashes linked, transitively, by sharing a valid VIN; components of two or more crashes."""
-    from crashlens.operators.graph import connected_components
-
     edges = units.select("CRASH_ID", clean_vin("VIN").alias("VIN")).filter(valid_vin("VIN"))
     comps = connected_components(edges, "CRASH_ID", "VIN")
     return comps.filter(F.col("component_size") >= 2)
@@ -330,7 +331,6 @@ def out_of_state_drivers(units: DataFrame, person: DataFrame) -> DataFrame:
 
 def contributing_factor_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributing factors with the vehicles, crashes and fatal crashes citing them."""
-    from crashlens.plans.crashes import current_crashes
     t = tables(spark, data_dir)
     return contributing_factor_ranking(t.units, current_crashes(t.crashes))
 
@@ -343,9 +343,6 @@ def out_of_state_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_makes_per_plate_state(units: DataFrame, n: int = 3) -> DataFrame:
     """The ``n`` makes with most units rows in each known plate state (exact text; not NULL or 'NA')."""
-    from crashlens.functions.labels import is_known
-    from crashlens.operators.ranking import top_per_group
-
     rows = units.filter(is_known("VEH_LIC_STATE_ID") & F.col("VEH_MAKE_ID").isNotNull())
     out = top_per_group(rows, "VEH_LIC_STATE_ID", "VEH_MAKE_ID", n, count_name="vehicles", rank_name="rank")
     return out.select("VEH_LIC_STATE_ID", "VEH_MAKE_ID", "vehicles", F.col("rank").cast("int"))

@@ -20,7 +20,7 @@ from crashlens.functions.labels import (
     any_contains, any_of, contains_word, first_digits_int, is_known, licensed, not_in_labels,
 )
 from crashlens.operators.joins import join_count
-from crashlens.operators.ranking import most_frequent_values, rank_slice, top_by
+from crashlens.operators.ranking import rank_slice, top_by
 from crashlens.plans.coded import (
     BODY_STYLE_SENTINELS, ETHNICITY_SENTINELS, INSURED, _style_winner, top_colours,
 )
