@@ -157,6 +157,57 @@ def export_by_month(current: DataFrame, folder: str, writers_per_month: int = 8,
         .partitionBy("month").parquet(folder)
 
 
+class CurrentCrashTable:
+    """The current crash table at ``root``, kept as numbered snapshots.
+
+    ``merge(batch)`` writes the next snapshot: the current rows merged with the
+    batch, higher version winning per crash.  The newest snapshot with a
+    success marker is the current table, so a merge that fails half-way leaves
+    the previous table in place, and nothing is ever deleted.  Each merge
+    rewrites the whole table; a table format with MERGE support would rewrite
+    only the touched files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema=None):
+        from crashlens.sources.tables import table_schema
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema or table_schema("crashes")
+
+    def _fs(self):
+        jvm = self.spark._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
+
+    def versions(self) -> list[int]:
+        """Numbers of the complete snapshots, oldest first."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return []
+        done = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+                done.append(int(name.split("=", 1)[1]))
+        return sorted(done)
+
+    def current(self) -> DataFrame:
+        """The current table (empty before the first merge)."""
+        versions = self.versions()
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshot={versions[-1]:06d}")
+
+    def merge(self, batch: DataFrame) -> int:
+        """Merge a batch of report versions; returns the new snapshot number."""
+        versions = self.versions()
+        number = (versions[-1] + 1) if versions else 1
+        merged = merge_latest(self.current(), batch.select(*self.schema.fieldNames()))
+        merged.write.mode("errorifexists").parquet(f"{self.root}/snapshot={number:06d}")
+        return number
+
+
 # ---------------------------------------------------------------- jobs
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,18 +215,16 @@ def _current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crash_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the whole feed into an empty current table, store it, and merge it again.
+    """Merge the crash report feed into a new current table, then merge it again.
 
-    The second merge of the same feed must change nothing; the stored table
-    is returned.
+    The second merge of the same feed changes nothing; the current table is
+    returned.
     """
     feed = tables(spark, data_dir).crashes
-    empty = feed.limit(0)
-    current = merge_latest(empty, feed)
-    path = store(spark, "crash_report_upsert", current)
-    stored = spark.read.parquet(path)
-    again = merge_latest(stored, feed)
-    return again
+    table = CurrentCrashTable(spark, new_run_dir(spark, "crash_report_upsert"))
+    table.merge(feed)
+    table.merge(feed)
+    return table.current()
 
 
 def county_monthly_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:

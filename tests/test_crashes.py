@@ -76,3 +76,22 @@ def test_utc_helpers(spark):
         assert tuple(r) == (dt.date(2024, 3, 31), 23, 7, "2024-03")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_current_table_merges_batches_in_any_order(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from crashlens.plans.common import tables
+    from crashlens.plans.crashes import CurrentCrashTable
+    feed = tables(spark, odd).crashes
+    cut = feed.agg(F.percentile_approx("CRASH_ID", 0.5)).first()[0]
+    early = feed.filter(F.col("RPT_VERSION") == 1)
+    later = feed.filter(F.col("RPT_VERSION") > 1)
+    table = CurrentCrashTable(spark, str(tmp_path / "current"))
+    table.merge(later.filter(F.col("CRASH_ID") <= cut))
+    table.merge(early)
+    table.merge(later)
+    want = rows_of(latest_version(feed))
+    assert rows_of(table.current()) == want
+    assert table.merge(early) == 4
+    assert rows_of(table.current()) == want
+    assert table.versions() == [1, 2, 3, 4]
