@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from crashlens.plans.common import tables
 
-# log2 of the number of HLL buckets; 14 gives about 0.8% relative error.
-HLL_LG_K = 14
+# log2 of the number of HLL buckets; 12 gives about 1.6% relative error with
+# 4 KB per group and partition.
+HLL_LG_K = 12
 # percentile_approx accuracy; the rank error is at most 1 / accuracy.
 QUANTILE_ACCURACY = 10_000
 

@@ -165,3 +165,20 @@ def test_report_reads_csv_inputs(spark, odd, tmp_path):
         a = spark.read.parquet(outputs[f"task_{i}"])
         b = spark.read.parquet(outputs2[f"task_{i}"])
         assert rows_of(a) == rows_of(b)
+
+
+def test_stated_report_rows_written(spark, odd, tmp_path):
+    from crashlens.plans import stated
+    names = {v: k for k, v in report.CONFIG_TABLE_NAMES.items()}
+    config = {"data_file_name": {names[t]: f"{odd}/{t}.parquet" for t in names},
+              "output_path": {f"task_{i}": str(tmp_path / f"analysis_{i}") for i in range(1, 11)},
+              "file_format": "json", "semantics": "stated"}
+    got = {r.analysis: r.rows_written for r in report.run_report(spark, config).collect()}
+    want = [a.answer.count() for a in report.analyses(tables(spark, odd), "stated")]
+    assert [got[f"analysis_{i}"] for i in range(1, 11)] == want
+    for i in (1, 2, 4, 9):
+        assert got[f"analysis_{i}"] == 1
+    back = spark.read.json(str(tmp_path / "analysis_10"))
+    assert rows_of(back.select("VEH_MAKE_ID", "vehicle_count")) == rows_of(
+        stated.speeding_makes(tables(spark, odd).charges, tables(spark, odd).primary_person,
+                              tables(spark, odd).units).answer)
