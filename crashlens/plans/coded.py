@@ -105,10 +105,12 @@ def body_style_ethnicity(units: DataFrame, person: DataFrame) -> Analysis:
         .select("CRASH_ID", "VEH_BODY_STYL_ID")
     groups = person.filter(not_in_labels("PRSN_ETHNICITY_ID", ETHNICITY_SENTINELS)) \
         .select("CRASH_ID", "PRSN_ETHNICITY_ID")
-    return Analysis(*([_style_winner(styles, groups, ["CRASH_ID"])] * 2))
+    out = _style_winner(styles, groups, ["CRASH_ID"])
+    return Analysis(out, out)
 
 
 def _style_winner(styles: DataFrame, groups: DataFrame, key: list[str]) -> DataFrame:
+    """Per body style, the ethnic group with most (style row, person row) pairs on ``key``."""
     pairs = join_count([styles, groups], key, by=["VEH_BODY_STYL_ID", "PRSN_ETHNICITY_ID"], name="n")
     best = pairs.groupBy("VEH_BODY_STYL_ID").agg(
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("PRSN_ETHNICITY_ID").alias("e"))).alias("b"))
