@@ -79,3 +79,16 @@ def test_rankings_ignore_partitioning(spark, rows, parts):
     winners = lambda d: sorted(map(tuple, top_per_group(d.withColumn("h", F.col("v") % 3), "g", "h", 1)
                                    .collect()), key=repr)
     assert winners(df) == winners(again)
+
+
+def test_filters_and_columns_reach_the_scan(spark, sf0001):
+    from crashlens.plans import coded
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    t = tables(spark, sf0001)
+    plan = coded.male_fatality_crashes(t.primary_person).answer._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(PRSN_GNDR_ID,MALE)" in plan and "GreaterThan(DEATH_CNT,2)" in plan
+    assert "ReadSchema: struct<PRSN_GNDR_ID:string,DEATH_CNT:int>" in plan
+    plan = coded.fatal_no_airbag_makes(t.units, t.primary_person).answer._jdf.queryExecution() \
+        .executedPlan().toString()
+    assert "EqualTo(PRSN_INJRY_SEV_ID,KILLED)" in plan and "EqualTo(PRSN_AIRBAG_ID,NOT DEPLOYED)" in plan
+    assert "ReadSchema: struct<CRASH_ID:bigint,VEH_MAKE_ID:string>" in plan
