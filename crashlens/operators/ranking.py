@@ -78,7 +78,8 @@ def top_per_group(df: DataFrame, group, value: str, n: int = 1, count_name: str
     counts = rows.groupBy(*group, value).agg(F.count(F.lit(1)).alias("__n"))
     if n == 1:
         best = counts.groupBy(*group).agg(
-            F.min(F.struct((-F.col("__n")).alias("neg"), F.col(value).alias("v"))).alias("__best"))
+            F.min(F.struct((-F.col("__n")).alias("neg"), F.col(value).isNull().alias("null_last"),
+                           F.col(value).alias("v"))).alias("__best"))
         out = best.select(*group, F.col("__best.v").alias(value),
                           (-F.col("__best.neg")).alias("__n"), F.lit(1).alias("__r"))
     else:

@@ -81,3 +81,13 @@ def test_join_count_equals_plain_join(spark):
     assert fast == plain
     empty = join_count([left.limit(0), right], ["k"]).collect()
     assert [tuple(r) for r in empty] == [(0,)]
+
+
+def test_top_per_group_null_values_lose_ties(spark):
+    rows = [(1, None), (1, "b"), (2, None), (2, None), (2, "a")]
+    df = spark.createDataFrame(rows, "g int, v string")
+    one = sorted(map(tuple, top_per_group(df, "g", "v", 1, drop_null_values=False).collect()))
+    two = sorted(map(tuple, top_per_group(df, "g", "v", 2, drop_null_values=False, rank_name="r")
+                     .filter("r = 1").drop("r").collect()), key=repr)
+    assert one == [(1, "b"), (2, None)]
+    assert sorted(one, key=repr) == two
