@@ -28,9 +28,12 @@ CSV_COMMON_OPTIONS = {
 CSV_WRITE_OPTIONS = dict(CSV_COMMON_OPTIONS, ignoreLeadingWhiteSpace="false",
                          ignoreTrailingWhiteSpace="false")
 
+# Reading keeps each file splittable (one line per record), so a large input
+# file is read by many tasks; ``multiline`` readers below opt into quoted line
+# breaks, which makes each file one task.
 CSV_READ_OPTIONS = dict(CSV_COMMON_OPTIONS, ignoreLeadingWhiteSpace="false",
                         ignoreTrailingWhiteSpace="false", inferSchema="false",
-                        multiLine="true", mode="PERMISSIVE")
+                        multiLine="false", mode="PERMISSIVE")
 # Reading maps a quoted empty field back to the empty string.
 CSV_READ_OPTIONS["emptyValue"] = ""
 
@@ -45,14 +48,18 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists", null_value:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
-             table: str | None = None, null_value: str = NULL_MARKER) -> DataFrame:
+             table: str | None = None, null_value: str = NULL_MARKER, multiline: bool = True) -> DataFrame:
     """Read headered CSV files written with ``null_value`` as the NULL marker.
 
     With ``schema`` the header must name exactly those columns (checked by
     name, not position).  With ``table`` the text columns are cast by name to
     that crash table's declared types.  Without either, all columns are text.
+    ``multiline`` allows line breaks inside quoted fields; each file is then
+    read by one task, which suits folders of many part files as ``write_csv``
+    leaves them.
     """
-    reader = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", null_value)
+    reader = spark.read.options(**CSV_READ_OPTIONS).option("nullValue", null_value) \
+        .option("multiLine", str(multiline).lower())
     if schema is not None:
         return reader.option("enforceSchema", "false").schema(schema).csv(path)
     df = reader.csv(path)
@@ -61,7 +68,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return df
 
 
-def load_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = False) -> DataFrame:
+def load_csv(spark: SparkSession, path: str, header: bool = True, infer_schema: bool = False,
+             multiline: bool = False) -> DataFrame:
     """Read CSV files as delivered: NULL is an empty field, 'NA' stays text.
 
     ``header`` takes column names from the first line; ``infer_schema`` runs
@@ -70,4 +78,5 @@ def load_csv(spark: SparkSession, path: str, header: bool = True, infer_schema:
     inference turns ZIP codes such as 01234 into numbers).
     """
     return spark.read.options(**CSV_READ_OPTIONS).option("nullValue", "") \
-        .option("header", str(header).lower()).option("inferSchema", str(infer_schema).lower()).csv(path)
+        .option("header", str(header).lower()).option("inferSchema", str(infer_schema).lower()) \
+        .option("multiLine", str(multiline).lower()).csv(path)
