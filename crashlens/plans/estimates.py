@@ -13,7 +13,7 @@ repeatable whatever the partitioning and never need a per-stratum sort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.plans.common import tables
@@ -47,12 +47,10 @@ def approx_age_quantiles(person: DataFrame) -> DataFrame:
 
 def heavy_hitter_makes(units: DataFrame, share: float = 0.01) -> DataFrame:
     """Makes holding at least ``share`` of all units rows, with their row counts."""
-    counts = units.groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("est_units"))
-    # The total over the per-make counts (one row per make, NULL included).
-    total = F.sum("est_units").over(Window.partitionBy())
-    return counts.withColumn("__n", total) \
-        .filter(F.col("VEH_MAKE_ID").isNotNull() & (F.col("est_units") >= F.col("__n") * share)) \
-        .drop("__n")
+    counts = units.filter(F.col("VEH_MAKE_ID").isNotNull()) \
+        .groupBy("VEH_MAKE_ID").agg(F.count(F.lit(1)).alias("est_units"))
+    total = units.select(F.count(F.lit(1))).scalar()
+    return counts.filter(F.col("est_units") >= total * F.lit(share))
 
 
 def stratified_sample(df: DataFrame, stratum: str, fraction: float, seed: int,
