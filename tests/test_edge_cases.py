@@ -192,3 +192,20 @@ def test_empty_tables(build):
     assert one(stated.two_wheelers(units, charges).answer) == 0
     assert coded.insured_severe_damage(damages, units).answer.count() == 0
     assert one(stated.insured_severe_damage(damages, units).answer) == 0
+
+
+def test_hot_crash_is_counted_without_pairs(spark, build):
+    # One made-up crash holds most rows: 3,000 vehicles and 3,000 people (9 M pairs if joined).
+    units = spark.range(3000).selectExpr("1L AS CRASH_ID", "CAST(id AS INT) AS UNIT_NBR",
+                                         "IF(id % 3 = 0, 'X', 'Y') AS VEH_MAKE_ID", "'Y' AS VEH_HNR_FL")
+    person = spark.range(3000).selectExpr("1L AS CRASH_ID", "CAST(id AS INT) AS UNIT_NBR", "1 AS PRSN_NBR",
+                                          "IF(id % 2 = 0, 'KILLED', 'NOT INJURED') AS PRSN_INJRY_SEV_ID",
+                                          "'NOT DEPLOYED' AS PRSN_AIRBAG_ID",
+                                          "'DRIVER LICENSE' AS DRVR_LIC_TYPE_ID")
+    extra_units = build.units(dict(CRASH_ID=2, VEH_MAKE_ID="X")).select(units.columns)
+    extra_person = build.person(dict(CRASH_ID=2, PRSN_INJRY_SEV_ID="KILLED", PRSN_AIRBAG_ID="NOT DEPLOYED")) \
+        .select(person.columns)
+    units, person = units.unionByName(extra_units), person.unionByName(extra_person)
+    got = dict(tuple(r) for r in coded.fatal_no_airbag_makes(units, person).answer.collect())
+    assert got == {"X": 1000 * 1500 + 1, "Y": 2000 * 1500}
+    assert one(coded.licensed_hit_and_run(units, person).answer) == 3000 * 3000
