@@ -179,18 +179,22 @@ class CurrentCrashTable:
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
 
-    def versions(self) -> list[int]:
-        """Numbers of the complete snapshots, oldest first."""
+    def _snapshots(self) -> list[tuple[int, bool]]:
         fs, jvm = self._fs()
         root = jvm.org.apache.hadoop.fs.Path(self.root)
         if not fs.exists(root):
             return []
-        done = []
+        found = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
-            if name.startswith("snapshot=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
-                done.append(int(name.split("=", 1)[1]))
-        return sorted(done)
+            if name.startswith("snapshot="):
+                complete = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
+                found.append((int(name.split("=", 1)[1]), bool(complete)))
+        return sorted(found)
+
+    def versions(self) -> list[int]:
+        """Numbers of the complete snapshots, oldest first."""
+        return [number for number, complete in self._snapshots() if complete]
 
     def current(self) -> DataFrame:
         """The current table (empty before the first merge)."""
@@ -201,8 +205,9 @@ class CurrentCrashTable:
 
     def merge(self, batch: DataFrame) -> int:
         """Merge a batch of report versions; returns the new snapshot number."""
-        versions = self.versions()
-        number = (versions[-1] + 1) if versions else 1
+        # Numbers of incomplete snapshots (left by a failed merge) are skipped, not reused.
+        taken = [number for number, _ in self._snapshots()]
+        number = (taken[-1] + 1) if taken else 1
         merged = merge_latest(self.current(), batch.select(*self.schema.fieldNames()))
         merged.write.mode("errorifexists").parquet(f"{self.root}/snapshot={number:06d}")
         return number

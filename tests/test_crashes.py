@@ -95,3 +95,18 @@ def test_current_table_merges_batches_in_any_order(spark, odd, tmp_path):
     assert table.merge(early) == 4
     assert rows_of(table.current()) == want
     assert table.versions() == [1, 2, 3, 4]
+
+
+def test_current_table_skips_a_failed_snapshot(spark, odd, tmp_path):
+    from crashlens.plans.common import tables
+    from crashlens.plans.crashes import CurrentCrashTable
+    feed = tables(spark, odd).crashes
+    table = CurrentCrashTable(spark, str(tmp_path / "current"))
+    table.merge(feed.filter("RPT_VERSION = 1"))
+    # A made-up leftover of a merge that failed before committing: data but no success marker.
+    feed.limit(3).write.parquet(str(tmp_path / "current" / "snapshot=000002"))
+    (tmp_path / "current" / "snapshot=000002" / "_SUCCESS").unlink()
+    assert table.versions() == [1]
+    assert table.merge(feed) == 3
+    assert table.versions() == [1, 3]
+    assert rows_of(table.current()) == rows_of(latest_version(feed))
