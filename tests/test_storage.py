@@ -182,3 +182,14 @@ def test_stated_report_rows_written(spark, odd, tmp_path):
     assert rows_of(back.select("VEH_MAKE_ID", "vehicle_count")) == rows_of(
         stated.speeding_makes(tables(spark, odd).charges, tables(spark, odd).primary_person,
                               tables(spark, odd).units).answer)
+
+
+def test_command_line_runs_a_job(spark, odd, tmp_path, monkeypatch):
+    from crashlens import __main__ as cli
+    assert {"daily_crash_trend", "speeding_makes", "speeding_makes_stated", "crash_report_run"} <= set(cli.catalogue())
+    monkeypatch.setattr(spark, "stop", lambda: None)
+    out = str(tmp_path / "trend")
+    assert cli.main(["run", "speed_limit_outcomes", "--data", odd, "--out", out, "--format", "json"]) == 0
+    from crashlens.plans import crashes
+    assert rows_of(spark.read.schema("CRASH_SPEED_LIMIT int, crashes bigint, fatal_crashes bigint").json(out)) == \
+        rows_of(crashes.speed_limit_outcomes_job(spark, odd))
