@@ -155,6 +155,12 @@ def read_daily_counts(spark: SparkSession, out: str) -> DataFrame:
     return keys.groupBy("day").agg(F.countDistinct("CRASH_ID").alias("crashes"))
 
 
+def read_late_reports(spark: SparkSession, late_out: str) -> DataFrame:
+    """Reports left out of the daily counts, per UTC crash day (NULL for reports without a crash time)."""
+    late = spark.read.schema(table_schema("crashes")).parquet(late_out)
+    return late.groupBy(utc_date("CRASH_TS").alias("day")).agg(F.count(F.lit(1)).alias("late_reports"))
+
+
 # ---------------------------------------------------------------- fatal alerts
 
 ALERT_SCHEMA = "CRASH_ID bigint, RPT_VERSION int, alert_received_ts timestamp"

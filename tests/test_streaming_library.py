@@ -41,6 +41,8 @@ def test_stream_jobs_across_a_restart(spark, tmp_path):
     assert counts == {dt.date(2024, 1, 1) + dt.timedelta(days=i): 1 for i in range(6)}
     late = spark.read.parquet(f"{work}/late")
     assert sorted(r.CRASH_ID for r in late.collect()) == [200, 201]
+    per_day = {r.day: r.late_reports for r in feed.read_late_reports(spark, f"{work}/late").collect()}
+    assert per_day == {dt.date(2024, 1, 3): 1, None: 1}
     current = {r.CRASH_ID: (r.RPT_VERSION, r.CRASH_SEV_ID) for r in feed.read_current_table(spark, f"{work}/log").collect()}
     assert current[100] == (2, "FATAL") and len(current) == 8
     alerts = feed.read_fatal_alerts(spark, f"{work}/alerts").orderBy("CRASH_ID").collect()
