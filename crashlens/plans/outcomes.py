@@ -351,3 +351,23 @@ def top_makes_per_plate_state(units: DataFrame, n: int = 3) -> DataFrame:
 def top_makes_per_plate_state_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most common makes of each plate state."""
     return top_makes_per_plate_state(tables(spark, data_dir).units)
+
+
+def pedestrian_casualties_by_county(current: DataFrame, person: DataFrame) -> DataFrame:
+    """Per county of the current crash: crashes with a pedestrian, pedestrians, and pedestrians killed.
+
+    Pedestrians are person keys whose PRSN_TYPE_ID is 'PEDESTRIAN'; a person
+    counts as killed when any of its rows says 'KILLED'.
+    """
+    peds = person.filter(F.col("PRSN_TYPE_ID") == "PEDESTRIAN").groupBy(*PERSON_KEY).agg(
+        F.max(_flag(F.col("PRSN_INJRY_SEV_ID") == "KILLED")).alias("killed"))
+    rows = peds.join(current.select("CRASH_ID", "CNTY_NAME"), "CRASH_ID", "inner")
+    return rows.groupBy("CNTY_NAME").agg(
+        F.countDistinct("CRASH_ID").alias("crashes"), F.count(F.lit(1)).alias("pedestrians"),
+        F.sum("killed").cast("bigint").alias("pedestrians_killed"))
+
+
+def pedestrian_casualties_by_county_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crashes with pedestrians, pedestrians and pedestrian deaths per county."""
+    t = tables(spark, data_dir)
+    return pedestrian_casualties_by_county(current_crashes(t.crashes), t.primary_person)

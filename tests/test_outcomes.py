@@ -10,7 +10,7 @@ NAMES = ["crash_summary", "age_band_injury_rates", "motorcycle_helmet_fatality",
          "repeat_vehicle_crashes", "endorsement_charge_rates", "restriction_alcohol_rates",
          "make_model_year_casualties", "airbag_outcomes", "alcohol_positive_by_age", "make_state_rollup",
          "severity_by_body_pivot", "units_per_crash_histogram", "contributing_factor_ranking",
-         "out_of_state_drivers", "top_makes_per_plate_state"]
+         "out_of_state_drivers", "top_makes_per_plate_state", "pedestrian_casualties_by_county"]
 
 
 @pytest.mark.parametrize("name", NAMES)
