@@ -118,9 +118,17 @@ def body_style_ethnicity(units: DataFrame, person: DataFrame) -> Analysis:
     return Analysis(out, out)
 
 
-def alcohol_zip_codes(units: DataFrame, person: DataFrame, k: int = 5) -> Analysis:
-    """Top driver ZIP codes by crashes where the driver's own vehicle lists alcohol."""
-    drunk = units.filter(any_contains(["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"], "ALCOHOL")) \
+def _cars(units: DataFrame, cars_only: bool, car_word: str = "CAR") -> DataFrame:
+    return units.filter(contains_word("VEH_BODY_STYL_ID", car_word)) if cars_only else units
+
+
+def alcohol_zip_codes(units: DataFrame, person: DataFrame, k: int = 5, cars_only: bool = False) -> Analysis:
+    """Top driver ZIP codes by crashes where the driver's own vehicle lists alcohol.
+
+    ``cars_only`` restricts the vehicles to cars, as the question's wording
+    ("among the crashed cars") suggests; by default every unit counts.
+    """
+    drunk = _cars(units, cars_only).filter(any_contains(["CONTRIB_FACTR_1_ID", "CONTRIB_FACTR_2_ID"], "ALCOHOL")) \
         .select(*UNIT_KEY)
     drivers = _driver(person).filter(is_known("DRVR_ZIP")).select(*UNIT_KEY, "DRVR_ZIP")
     hits = drivers.join(drunk, UNIT_KEY, "left_semi").select("CRASH_ID", "DRVR_ZIP").distinct()
@@ -129,9 +137,13 @@ def alcohol_zip_codes(units: DataFrame, person: DataFrame, k: int = 5) -> Analys
     return Analysis(top, top)
 
 
-def insured_severe_damage(damages: DataFrame, units: DataFrame, level: int = 4) -> Analysis:
-    """Distinct crashes with an insured unit damaged above ``level`` and no damaged property."""
-    severe = units.filter((F.col("FIN_RESP_TYPE_ID") == INSURED)
+def insured_severe_damage(damages: DataFrame, units: DataFrame, level: int = 4,
+                          cars_only: bool = False) -> Analysis:
+    """Distinct crashes with an insured unit damaged above ``level`` and no damaged property.
+
+    ``cars_only`` counts insured cars only, as the question's wording suggests.
+    """
+    severe = _cars(units, cars_only).filter((F.col("FIN_RESP_TYPE_ID") == INSURED)
                           & any_of([first_digits_int("VEH_DMAG_SCL_1_ID") > level,
                                     first_digits_int("VEH_DMAG_SCL_2_ID") > level])).select("CRASH_ID")
     property_hit = damages.filter(F.col("DAMAGED_PROPERTY").isNotNull()
@@ -149,12 +161,16 @@ def top_offence_states(charges: DataFrame, units: DataFrame, k: int = 25) -> Dat
 
 
 def speeding_makes(charges: DataFrame, person: DataFrame, units: DataFrame, k: int = 5,
-                   states: int = 25, colours: int = 10) -> Analysis:
+                   states: int = 25, colours: int = 10, cars_only: bool = False) -> Analysis:
     """Top makes of vehicles whose licensed driver was charged with speeding, in top colours
-    and top offence states."""
+    and top offence states.
+
+    ``cars_only`` counts cars only among the vehicles ranked, as the question's
+    wording suggests; the state and colour lists are taken from all units.
+    """
     state_list = top_offence_states(charges, units, states)
     colour_list = top_colours(units, colours)
-    veh = units.filter(is_known("VEH_MAKE_ID")) \
+    veh = _cars(units, cars_only).filter(is_known("VEH_MAKE_ID")) \
         .join(F.broadcast(state_list), "VEH_LIC_STATE_ID", "left_semi") \
         .join(F.broadcast(colour_list), "VEH_COLOR_ID", "left_semi") \
         .select(*UNIT_KEY, "VEH_MAKE_ID")

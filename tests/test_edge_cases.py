@@ -209,3 +209,17 @@ def test_hot_crash_is_counted_without_pairs(spark, build):
     got = dict(tuple(r) for r in coded.fatal_no_airbag_makes(units, person).answer.collect())
     assert got == {"X": 1000 * 1500 + 1, "Y": 2000 * 1500}
     assert one(coded.licensed_hit_and_run(units, person).answer) == 3000 * 3000
+
+
+def test_stated_cars_only_switch(build):
+    units = build.units(dict(UNIT_NBR=1, VEH_BODY_STYL_ID="TRUCK", CONTRIB_FACTR_1_ID="ALCOHOL",
+                             VEH_DMAG_SCL_1_ID="DAMAGED 6", FIN_RESP_TYPE_ID="PROOF OF LIABILITY INSURANCE"))
+    person = build.person(dict(UNIT_NBR=1, DRVR_ZIP="01234"))
+    damages = build.damages()
+    assert rows(stated.alcohol_zip_codes(units, person).answer) == [("01234", 1)]
+    assert rows(stated.alcohol_zip_codes(units, person, cars_only=True).answer) == []
+    assert one(stated.insured_severe_damage(damages, units).answer) == 1
+    assert one(stated.insured_severe_damage(damages, units, cars_only=True).answer) == 0
+    charges = build.charges((1, 1, 1, "SPEEDING"))
+    assert stated.speeding_makes(charges, person, units).answer.count() == 1
+    assert stated.speeding_makes(charges, person, units, cars_only=True).answer.count() == 0
