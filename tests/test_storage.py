@@ -193,3 +193,15 @@ def test_command_line_runs_a_job(spark, odd, tmp_path, monkeypatch):
     from crashlens.plans import crashes
     assert rows_of(spark.read.schema("CRASH_SPEED_LIMIT int, crashes bigint, fatal_crashes bigint").json(out)) == \
         rows_of(crashes.speed_limit_outcomes_job(spark, odd))
+
+
+def test_stated_report_cars_only(spark, odd, tmp_path):
+    from crashlens.plans import stated
+    names = {v: k for k, v in report.CONFIG_TABLE_NAMES.items()}
+    config = {"data_file_name": {names[t]: f"{odd}/{t}.parquet" for t in names},
+              "output_path": {f"task_{i}": str(tmp_path / f"analysis_{i}") for i in range(1, 11)},
+              "file_format": "parquet", "semantics": "stated", "cars_only": True}
+    report.run_report(spark, config)
+    t = tables(spark, odd)
+    want = stated.insured_severe_damage(t.damages, t.units, cars_only=True).answer
+    assert rows_of(spark.read.parquet(str(tmp_path / "analysis_9"))) == rows_of(want)
