@@ -205,3 +205,14 @@ def test_stated_report_cars_only(spark, odd, tmp_path):
     t = tables(spark, odd)
     want = stated.insured_severe_damage(t.damages, t.units, cars_only=True).answer
     assert rows_of(spark.read.parquet(str(tmp_path / "analysis_9"))) == rows_of(want)
+
+
+def test_declared_schema_rejects_a_reordered_header(spark, tmp_path):
+    from crashlens.sources.csv import read_csv, write_csv
+    from crashlens.sources.tables import table_schema
+    # Made-up charge rows written with the columns in another order.
+    df = spark.createDataFrame([("X", 1, 1, 10, "C1")], "CHARGE string, UNIT_NBR int, PRSN_NBR int, "
+                                                        "CRASH_ID bigint, CITATION_NBR string")
+    write_csv(df, str(tmp_path / "c"))
+    with pytest.raises(Exception, match="(?i)header|CSV"):
+        read_csv(spark, str(tmp_path / "c"), schema=table_schema("charges")).collect()
