@@ -110,3 +110,22 @@ def test_current_table_skips_a_failed_snapshot(spark, odd, tmp_path):
     assert table.merge(feed) == 3
     assert table.versions() == [1, 3]
     assert rows_of(table.current()) == rows_of(latest_version(feed))
+
+
+def test_rewriting_a_month_replaces_only_that_month(spark, odd, tmp_path):
+    from pyspark.sql import functions as F
+    from crashlens.functions.times import utc_month_text
+    from crashlens.plans.common import tables
+    from crashlens.plans.crashes import current_crashes, export_by_month
+    current = current_crashes(tables(spark, odd).crashes)
+    folder = str(tmp_path / "by_month")
+    export_by_month(current, folder)
+    before = {r.month: r.n for r in spark.read.parquet(folder).groupBy(F.col("month").cast("string").alias("month"))
+              .agg(F.count(F.lit(1)).alias("n")).collect()}
+    month = sorted(m for m in before if m)[0]
+    one_row = current.filter(utc_month_text("CRASH_TS") == month).limit(1)
+    export_by_month(one_row, folder)
+    after = {r.month: r.n for r in spark.read.parquet(folder).groupBy(F.col("month").cast("string").alias("month"))
+             .agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert after[month] == 1
+    assert {m: n for m, n in after.items() if m != month} == {m: n for m, n in before.items() if m != month}
