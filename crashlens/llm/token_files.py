@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -82,7 +83,8 @@ class WordEncoder:
         # Special tokens are matched in the text as written, so "<|" keeps its case.
         split = [(t if b"<|" in t else t.lower()).split() for t in texts]
         if len(self.known) > self.max_words:
-            self.known.clear()
+            # The words met first include nearly all frequent ones.
+            self.known = dict(islice(self.known.items(), self.max_words // 2))
         if new := set().union(*split).difference(self.known):
             self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
