@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from crashlens.llm import quality
+from crashlens.llm import quality_rules as quality
 from tests.llm.rows import ODD, documents, prose
 
 SPACE = re.compile("[ \t-\r]+")
