@@ -139,7 +139,7 @@ def remove_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     spans = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(spread, RUN) \
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id") \
         .mapInArrow(repeated_windows, "doc_id long, row long, start int, stop int") \
-        .distinct().groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+        .groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, ["doc_id", "row"], "left").select("doc_id", "text", "spans") \
         .mapInArrow(remove, "doc_id long, n_words long, n_removed long, kept string")
 
