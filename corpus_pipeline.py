@@ -21,8 +21,10 @@ from crashlens.session import new_run_dir
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the base checks and the rules learned from the labels table."""
-    rules = learn_from(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return docs.join(judge(docs, rules).where("kept").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    rules, path = learn_from(docs, spark.read.parquet(f"{data_dir}/labels.parquet")), new_run_dir(spark, "verdicts")
+    # Stored first: a filter on the verdict would make Spark copy all statistics into each condition.
+    judge(docs, rules).select("doc_id", "kept").write.parquet(path)
+    return docs.join(spark.read.parquet(path).where("kept"), "doc_id", "left_semi").select(*docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
