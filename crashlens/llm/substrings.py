@@ -84,7 +84,11 @@ def cut_fragments(batch: pa.RecordBatch, texts: list[bytes], size: int) -> pa.Re
             start = (r["run"] >> 24) - back
             data = texts[i][start:start + n + size - 1]
             new = seen.setdefault((back, data), (rows[i], start)) == (rows[i], start)
-            out.append((r["anchor"], ids[i], rows[i], start, back, n, data if new else None))
+            before = out[-1] if out else None
+            if not new and before and before[6] is None and before[2] == rows[i] and before[3] + before[5] == start:
+                out[-1] = (*before[:5], before[5] + n, None)  # one row for a stretch that repeats
+            else:
+                out.append((r["anchor"], ids[i], rows[i], start, back, n, data if new else None))
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary())
     names = [f.split()[0] for f in FRAGMENT.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(list(zip(*out)) or [()] * 7, kinds)], names)
