@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # A bare number: optional spaces, an optional sign and digits, optionally a
 # point and digits, optional spaces.  Group 1 is the integer part.
-BARE_NUMBER_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *$"
+BARE_NUMBER_PATTERN = r"^ *([+-]?[0-9]+)(\.[0-9]+)? *\z"
 
 # A valid vehicle identification number: 17 digits or letters other than I, O and Q.
-VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}$"
+VIN_PATTERN = r"^[A-HJ-NPR-Z0-9]{17}\z"
 
 # The licence types that count as a valid licence.
 VALID_LICENCE_TYPES = ["DRIVER LICENSE", "COMMERCIAL DRIVER LIC."]
@@ -81,7 +81,7 @@ def contains_word(c, word: str) -> Column:
 
 def clean_label(c) -> Column:
     """Trim leading and trailing spaces and upper-case; inner spaces stay as they are."""
-    return F.upper(F.regexp_replace(_col(c), r"^ +| +$", ""))
+    return F.upper(F.trim(_col(c)))
 
 
 def clean_vin(c) -> Column:

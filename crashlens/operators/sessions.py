@@ -21,7 +21,7 @@ def _as_list(cols) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def gap_sessions(df: DataFrame, keys, ts: str, gap_seconds: int, bucket_seconds: int = 86400 * 7,
+def gap_sessions(df: DataFrame, keys, ts: str, gap_seconds: int, bucket_seconds: int = 3600,
                  id_col: str | None = None) -> DataFrame:
     """Add ``session_start`` (time of the session's first event) to every event.
 

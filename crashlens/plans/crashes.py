@@ -216,7 +216,8 @@ class CurrentCrashTable:
 # ---------------------------------------------------------------- jobs
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_crashes(tables(spark, data_dir).crashes)
+    """The current crashes without their long narratives, which then are not even read."""
+    return current_crashes(tables(spark, data_dir).crashes.drop("NARRATIVE"))
 
 
 def crash_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,7 +255,7 @@ def speed_limit_outcomes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrative_keyword_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes per narrative keyword."""
-    return narrative_keyword_counts(_current(spark, data_dir))
+    return narrative_keyword_counts(current_crashes(tables(spark, data_dir).crashes))
 
 
 def late_report_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -265,7 +266,7 @@ def late_report_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def severity_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare reported severity with people's outcomes; store mismatched crash ids for review."""
     t = tables(spark, data_dir)
-    flags = severity_consistency(current_crashes(t.crashes), t.primary_person)
+    flags = severity_consistency(current_crashes(t.crashes.drop("NARRATIVE")), t.primary_person)
     store(spark, "severity_consistency_review",
           flags.filter(F.col("reported_fatal") != F.col("has_killed")).select("CRASH_ID"))
     return severity_consistency_summary(flags)
@@ -274,7 +275,7 @@ def severity_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def hit_and_run_by_county_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of vehicles that left the scene, per county."""
     t = tables(spark, data_dir)
-    return hit_and_run_by_county(current_crashes(t.crashes), t.units)
+    return hit_and_run_by_county(current_crashes(t.crashes.drop("NARRATIVE")), t.units)
 
 
 def secondary_crash_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,7 +286,7 @@ def secondary_crash_sessions_job(spark: SparkSession, data_dir: str) -> DataFram
 def crash_month_partitioned_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current table by crash month and report each partition's size."""
     folder = new_run_dir(spark, "crash_month_partitioned_export")
-    export_by_month(_current(spark, data_dir), folder)
+    export_by_month(current_crashes(tables(spark, data_dir).crashes), folder)
     back = spark.read.option("basePath", folder).parquet(folder)
     return back.groupBy(F.col("month").cast("string").alias("month")) \
         .agg(F.count(F.lit(1)).alias("crashes"))

@@ -319,7 +319,7 @@ def out_of_state_drivers(units: DataFrame, person: DataFrame) -> DataFrame:
         return v.isNotNull() & ~v.isin("NA", "UN", "")
     plates = units.filter(known("VEH_LIC_STATE_ID")) \
         .select(*UNIT_KEY, clean_label(F.col("VEH_LIC_STATE_ID")).alias("plate_state")).distinct()
-    drivers = person.filter((F.col("PRSN_TYPE_ID") == "DRIVER") & known("DRVR_LIC_STATE_ID")) \
+    drivers = person.filter(F.col("PRSN_TYPE_ID").isin("DRIVER", "DRIVER OF MOTORCYCLE TYPE VEHICLE") & known("DRVR_LIC_STATE_ID")) \
         .select(*UNIT_KEY, clean_label(F.col("DRVR_LIC_STATE_ID")).alias("licence_state")).distinct()
     pairs = plates.join(drivers, UNIT_KEY, "inner")
     per_unit = pairs.groupBy(*UNIT_KEY, "plate_state").agg(
@@ -332,7 +332,7 @@ def out_of_state_drivers(units: DataFrame, person: DataFrame) -> DataFrame:
 def contributing_factor_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contributing factors with the vehicles, crashes and fatal crashes citing them."""
     t = tables(spark, data_dir)
-    return contributing_factor_ranking(t.units, current_crashes(t.crashes))
+    return contributing_factor_ranking(t.units, current_crashes(t.crashes.drop("NARRATIVE")))
 
 
 def out_of_state_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,4 +370,4 @@ def pedestrian_casualties_by_county(current: DataFrame, person: DataFrame) -> Da
 def pedestrian_casualties_by_county_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes with pedestrians, pedestrians and pedestrian deaths per county."""
     t = tables(spark, data_dir)
-    return pedestrian_casualties_by_county(current_crashes(t.crashes), t.primary_person)
+    return pedestrian_casualties_by_county(current_crashes(t.crashes.drop("NARRATIVE")), t.primary_person)

@@ -20,9 +20,6 @@ from crashlens.plans.common import run_concurrently, tables
 from crashlens.session import new_run_dir
 from crashlens.sources.tables import CRASH_TABLES
 
-# Largest dictionary (rows) that is broadcast to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
 # Relations checked for orphans: (name, child, parent, key).
 RELATIONS = [
     ("units->crashes", "units", "crashes", ["CRASH_ID"]),
@@ -37,11 +34,6 @@ RELATIONS = [
 VALIDATED_TABLES = ["crashes", "units", "primary_person", "endorsements", "restrictions"]
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
-
-
 def _count(obs_name: str):
     return Observation(obs_name), F.count(F.lit(1)).alias("rows")
 
@@ -80,7 +72,7 @@ def code_book_fields(code_book: DataFrame, columns: list[str]) -> list[str]:
 
 def dictionary_labels(code_book: DataFrame) -> DataFrame:
     """The distinct (FIELD_NAME, CODE_LABEL) pairs, marked for broadcast when small enough."""
-    return bounded_broadcast(code_book.select("FIELD_NAME", "CODE_LABEL").distinct())
+    return code_book.select("FIELD_NAME", "CODE_LABEL").distinct()
 
 
 def flag_invalid_labels(df: DataFrame, labels: DataFrame, checked: list[str]) -> DataFrame:
@@ -148,7 +140,7 @@ def sentinel_profile(df: DataFrame, table: str) -> DataFrame:
         v = F.col(c)
         aggs += [F.count(F.when(v.isNull(), 1)).alias(f"n{i}"), F.count(F.when(v == "NA", 1)).alias(f"a{i}"),
                  F.count(F.when(v == "UNKNOWN", 1)).alias(f"u{i}"),
-                 F.count(F.when(F.regexp_like(v, F.lit("^ *$")), 1)).alias(f"b{i}")]
+                 F.count(F.when(F.trim(v) == "", 1)).alias(f"b{i}")]
     one = df.agg(*aggs)
     rows = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("null_count"),
                                         F.col(f"a{i}").alias("na_count"), F.col(f"u{i}").alias("unknown_count"),

@@ -2,7 +2,7 @@
 
 Every job that stores frames or cuts lineage needs a folder that all executors
 can reach.  On a cluster that is the folder named by ``spark.checkpoint.dir``
-(or ``crashlens.work.dir``).  Only a local-mode session without either setting
+(or ``spark.crashlens.work.dir``).  Only a local-mode session without either setting
 gets a fresh temporary folder, which then also becomes its checkpoint folder.
 """
 
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "crashlens.work.dir"
+WORK_DIR_CONF = "spark.crashlens.work.dir"
 
 # Settings that suit the crash jobs: adaptive execution re-plans joins and
 # coalesces shuffle partitions at run time, and timestamps are read in UTC.
@@ -52,7 +52,7 @@ def _is_local(spark: SparkSession) -> bool:
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for stored results and checkpoints.
 
-    Read from the session: ``crashlens.work.dir``, else ``spark.checkpoint.dir``
+    Read from the session: ``spark.crashlens.work.dir``, else ``spark.checkpoint.dir``
     or the context's checkpoint folder.  A local session with neither gets a new
     temporary folder, set as its checkpoint folder too.  A cluster session with
     neither is an error, since a machine-local folder is not shared.
@@ -65,7 +65,7 @@ def work_dir(spark: SparkSession) -> str:
         return checkpoint
     if not _is_local(spark):
         raise RuntimeError(
-            "set spark.checkpoint.dir (or crashlens.work.dir) to a folder shared by all executors")
+            "set spark.checkpoint.dir (or spark.crashlens.work.dir) to a folder shared by all executors")
     folder = tempfile.mkdtemp(prefix="crashlens-")
     spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
     spark.conf.set(WORK_DIR_CONF, folder)

@@ -19,7 +19,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="crashlens-test-")
     session = build_session("local[4]", app_name="crashlens-tests", shuffle_partitions=4,
                             extra_conf={"spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
-                                        "crashlens.work.dir": scratch,
+                                        "spark.crashlens.work.dir": scratch,
                                         "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

@@ -91,3 +91,16 @@ def test_top_per_group_null_values_lose_ties(spark):
                      .filter("r = 1").drop("r").collect()), key=repr)
     assert one == [(1, "b"), (2, None)]
     assert sorted(one, key=repr) == two
+
+
+def test_line_breaks_are_not_trimmed_spaces(spark):
+    df = spark.createDataFrame([("5\n", "1HGCM82633A004352\n", "a b  \n")], "n string, v string, s string")
+    got = df.select(lenient_int("n"), valid_vin("v"), clean_label("s")).first()
+    assert tuple(got) == (None, False, "A B  \n")
+
+
+def test_reports_do_not_read_narratives(spark, sf001):
+    from crashlens.plans import crashes
+
+    plan = crashes.hour_weekday_profile_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "CRASH_ID" in plan and "NARRATIVE" not in plan
