@@ -1,14 +1,11 @@
 """Streaming jobs over the crash report feed and over vehicle files landing in a folder.
 
 Every job reads a landing folder as a file stream with a declared schema.
-Appending jobs write to a Parquet file sink; jobs that keep per-crash state
-(latest versions, alerts sent) run a built-in streaming aggregation in update
-mode and append each micro-batch's changed rows to a changelog folder through
-an idempotent ``foreachBatch`` writer.  The checkpoint records which files
-each micro-batch took, the state store (RocksDB) holds the per-key state, and
-committed batches are never written twice, so a job stopped at any point and
-restarted with the same checkpoint neither loses nor repeats a batch.  All
-state logic runs in the JVM; no Python runs per key.
+Appending jobs write to a Parquet file sink; jobs that must know what came
+before (latest versions, alerts sent) compare each micro-batch with their own
+stored table.  The checkpoint records which files each micro-batch took, and a
+batch repeated after a failure changes nothing, so a job stopped at any point
+and restarted with the same checkpoint neither loses nor repeats a batch.
 
 Each ``start_*`` function starts one query and returns it (or, for the daily
 counts, both of its queries); each ``read_*`` function reads the result
@@ -23,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crashlens.functions.times import utc_date
-from crashlens.operators.versions import latest_version
+from crashlens.plans.crashes import CurrentCrashTable
+from crashlens.sources.sinks import path_exists
 from crashlens.sources.tables import table_schema
 
 # The lateness bound of the daily counts.
@@ -48,28 +46,8 @@ def _sink(df: DataFrame, out: str, checkpoint: str, available_now: bool, name: s
     return writer.start()
 
 
-# ---------------------------------------------------------------- changelog sink
-
-def _append_batch(out: str):
-    """A ``foreachBatch`` writer that stores each micro-batch under ``out/batch_id=<id>``.
-
-    A batch that was already committed is skipped; a batch retried after a
-    failure rewrites only its own folder, so every batch is stored exactly once.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/batch_id={batch_id}"
-        spark = batch.sparkSession
-        jvm = spark._jvm
-        done = jvm.org.apache.hadoop.fs.Path(f"{target}/_SUCCESS")
-        if done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
-            return
-        batch.write.mode("overwrite").parquet(target)
-    return write
-
-
-def _changelog(df: DataFrame, out: str, checkpoint: str, available_now: bool) -> StreamingQuery:
-    writer = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint) \
-        .foreachBatch(_append_batch(out))
+def _each_batch(df: DataFrame, write, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
@@ -77,28 +55,23 @@ def _changelog(df: DataFrame, out: str, checkpoint: str, available_now: bool) ->
 
 # ---------------------------------------------------------------- current crash table
 
-def start_current_table(spark: SparkSession, landing: str, changelog: str, checkpoint: str,
+def start_current_table(spark: SparkSession, landing: str, table: str, checkpoint: str,
                         available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
-    """Keep a changelog of new latest report versions from the crash feed.
+    """Merge each batch of the crash feed into the current crash table at ``table``.
 
-    A streaming aggregate keeps, per crash, the row with the highest version
-    (``max`` of a (version, row) struct) in the state store; in update mode
-    each micro-batch emits only the crashes whose latest version changed, so
-    older versions and repeats emit nothing.  ``read_current_table`` folds the
-    changelog into one row per crash.
+    Per crash the higher report version wins, so the table itself is all the
+    state there is: a batch merged again after a failure, an older version or a
+    repeated report changes nothing.
     """
-    use_rocksdb_state(spark)
-    feed = _source(spark, landing, "crashes", files_per_batch)
-    others = [c for c in feed.columns if c not in ("CRASH_ID", "RPT_VERSION")]
-    best = feed.groupBy("CRASH_ID").agg(
-        F.max(F.struct(F.col("RPT_VERSION").alias("__v"), *[F.col(c) for c in others])).alias("__r"))
-    rows = best.select("CRASH_ID", F.col("__r.__v").alias("RPT_VERSION"), *[F.col(f"__r.{c}") for c in others])
-    return _changelog(rows, changelog, checkpoint, available_now)
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        CurrentCrashTable(batch.sparkSession, table).merge(batch)
+
+    return _each_batch(_source(spark, landing, "crashes", files_per_batch), merge, checkpoint, available_now)
 
 
-def read_current_table(spark: SparkSession, changelog: str) -> DataFrame:
-    """The current crash table: the latest version of each crash in the changelog."""
-    return latest_version(spark.read.schema(table_schema("crashes")).parquet(changelog).drop("batch_id"))
+def read_current_table(spark: SparkSession, table: str) -> DataFrame:
+    """The current crash table: the latest version of each crash that has arrived."""
+    return CurrentCrashTable(spark, table).current()
 
 
 # ---------------------------------------------------------------- daily counts
@@ -118,8 +91,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 def start_daily_counts(spark: SparkSession, landing: str, out: str, late_out: str, checkpoint: str,
                        available_now: bool = True, files_per_batch: int | None = None,
-                       late_days: int = LATE_DAYS,
-                       state_horizon_days: int | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+                       late_days: int = LATE_DAYS) -> tuple[StreamingQuery, StreamingQuery]:
     """New (day, crash) keys of on-time reports, and the late reports as a side output.
 
     Whether a report is on time depends only on its own two timestamps, so the
@@ -128,21 +100,11 @@ def start_daily_counts(spark: SparkSession, landing: str, out: str, late_out: st
     can bound the deduplication state without dropping on-time reports; the
     (day, crash) keys seen so far are kept in the checkpointed state store
     instead, one small entry per crash day.
-
-    A feed known to arrive roughly in crash-time order can bound that state
-    with ``state_horizon_days``: keys older than the latest crash time seen
-    minus that many days are dropped from the state, and reports arriving
-    behind that horizon are not counted.
     """
     use_rocksdb_state(spark)
     feed = _source(spark, landing, "crashes", files_per_batch)
     keys = feed.filter(on_time(late_days)) \
-        .select(utc_date("CRASH_TS").alias("day"), "CRASH_ID", "CRASH_TS")
-    if state_horizon_days is None:
-        keys = keys.dropDuplicates(["day", "CRASH_ID"]).drop("CRASH_TS")
-    else:
-        keys = keys.withWatermark("CRASH_TS", f"{state_horizon_days} days") \
-            .dropDuplicatesWithinWatermark(["day", "CRASH_ID"]).drop("CRASH_TS")
+        .select(utc_date("CRASH_TS").alias("day"), "CRASH_ID").dropDuplicates(["day", "CRASH_ID"])
     late = feed.filter(~F.coalesce(on_time(late_days), F.lit(False)))
     q1 = _sink(keys, out, f"{checkpoint}/keys", available_now)
     q2 = _sink(late, late_out, f"{checkpoint}/late", available_now)
@@ -170,26 +132,37 @@ def start_fatal_alerts(spark: SparkSession, landing: str, out: str, checkpoint:
                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Write one alert per crash when its first FATAL report arrives.
 
-    A streaming aggregate keeps, per crash, the earliest FATAL report by
-    (received time, version).  In update mode a crash is emitted only when
-    that changes: once at its first FATAL report, and again only if a report
-    received even earlier arrives later (a correction).  Repeats and later
-    reports never raise a second alert; ``read_fatal_alerts`` keeps the
-    earliest row of each crash.
+    Each batch stores the earliest FATAL report, by received time and version,
+    of every crash that has no stored alert as early.  So a crash gets a second
+    row only as a correction, when a report received before the alerted one
+    arrives after it; repeats and later reports write nothing.  A batch has a
+    folder of its own and is compared with those before it, so a batch repeated
+    after a failure stores the same rows once.
     """
-    use_rocksdb_state(spark)
-    feed = _source(spark, landing, "crashes", files_per_batch)
-    first = feed.filter(F.col("CRASH_SEV_ID") == "FATAL").groupBy("CRASH_ID").agg(
-        F.min(F.struct(F.col("RPT_RECEIVED_TS").alias("alert_received_ts"), "RPT_VERSION")).alias("a"))
-    alerts = first.select("CRASH_ID", "a.RPT_VERSION", "a.alert_received_ts")
-    return _changelog(alerts, out, checkpoint, available_now)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = _earliest(batch.select("CRASH_ID", "RPT_VERSION", F.col("RPT_RECEIVED_TS").alias("alert_received_ts")))
+        if path_exists(batch.sparkSession, out):
+            sent = batch.sparkSession.read.schema(f"{ALERT_SCHEMA}, batch_id bigint").parquet(out) \
+                .filter(F.col("batch_id") < batch_id)
+            known = _earliest(sent).select(F.col("CRASH_ID").alias("sent_id"),
+                                           F.struct("alert_received_ts", "RPT_VERSION").alias("sent"))
+            first = first.join(known, (F.col("CRASH_ID") == F.col("sent_id"))
+                               & (F.col("sent") <= F.struct("alert_received_ts", "RPT_VERSION")), "left_anti")
+        first.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    feed = _source(spark, landing, "crashes", files_per_batch).filter(F.col("CRASH_SEV_ID") == "FATAL")
+    return _each_batch(feed, write, checkpoint, available_now)
+
+
+def _earliest(alerts: DataFrame) -> DataFrame:
+    """The first row of each crash by received time, then version."""
+    best = alerts.groupBy("CRASH_ID").agg(F.min(F.struct("alert_received_ts", "RPT_VERSION")).alias("b"))
+    return best.select("CRASH_ID", "b.RPT_VERSION", "b.alert_received_ts")
 
 
 def read_fatal_alerts(spark: SparkSession, out: str) -> DataFrame:
     """One alert per crash: its earliest fatal report by receive time, then version."""
-    rows = spark.read.schema(ALERT_SCHEMA).parquet(out)
-    best = rows.groupBy("CRASH_ID").agg(F.min(F.struct("alert_received_ts", "RPT_VERSION")).alias("b"))
-    return best.select("CRASH_ID", "b.RPT_VERSION", "b.alert_received_ts")
+    return _earliest(spark.read.schema(ALERT_SCHEMA).parquet(out))
 
 
 # ---------------------------------------------------------------- file ingest

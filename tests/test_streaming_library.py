@@ -2,8 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from crashlens.sources.tables import table_schema
 from crashlens.streaming import feed
 
@@ -30,10 +28,10 @@ def _land(spark, rows, folder):
 def test_stream_jobs_across_a_restart(spark, tmp_path):
     rows = _feed_rows()
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
-    for part in (rows[:5], rows[5:]):
+    # The second fatal report of crash 100 arrives again on its own.
+    for part in (rows[:5], rows[5:], [rows[7]]):
         _land(spark, part, landing)
-        for q in feed.start_daily_counts(spark, landing, f"{work}/keys", f"{work}/late", f"{work}/cp_days",
-                                         state_horizon_days=45):
+        for q in feed.start_daily_counts(spark, landing, f"{work}/keys", f"{work}/late", f"{work}/cp_days"):
             q.awaitTermination()
         feed.start_current_table(spark, landing, f"{work}/log", f"{work}/cp_cur").awaitTermination()
         feed.start_fatal_alerts(spark, landing, f"{work}/alerts", f"{work}/cp_alert").awaitTermination()
@@ -47,5 +45,16 @@ def test_stream_jobs_across_a_restart(spark, tmp_path):
     assert current[100] == (2, "FATAL") and len(current) == 8
     alerts = feed.read_fatal_alerts(spark, f"{work}/alerts").orderBy("CRASH_ID").collect()
     assert [(r.CRASH_ID, r.RPT_VERSION) for r in alerts] == [(100, 2), (200, 1)]
-    log_rows = spark.read.parquet(f"{work}/log").filter(F.col("CRASH_ID") == 100).count()
-    assert log_rows == 2
+    assert spark.read.parquet(f"{work}/alerts").count() == 2
+
+
+def test_an_earlier_fatal_report_corrects_the_alert(spark, tmp_path):
+    # Made-up reports of one crash: the later-received one arrives first.
+    t0, hour = dt.datetime(2024, 1, 1, 8, 0), dt.timedelta(hours=1)
+    late, early = ((7, v, t0, t0 + v * hour, "C", None, "FATAL", 30, None) for v in (2, 1))
+    for part in ([late], [early], [late, early]):
+        _land(spark, part, str(tmp_path / "landing"))
+        feed.start_fatal_alerts(spark, str(tmp_path / "landing"), str(tmp_path / "alerts"), str(tmp_path / "cp")).awaitTermination()
+    stored = spark.read.parquet(str(tmp_path / "alerts")).orderBy("batch_id").collect()
+    assert [r.RPT_VERSION for r in stored] == [2, 1]
+    assert [r.RPT_VERSION for r in feed.read_fatal_alerts(spark, str(tmp_path / "alerts")).collect()] == [1]
