@@ -342,8 +342,9 @@ def out_of_state_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_makes_per_plate_state(units: DataFrame, n: int = 3) -> DataFrame:
-    """The ``n`` makes with most units rows in each known plate state (exact text; not NULL or 'NA')."""
-    rows = units.filter(is_known("VEH_LIC_STATE_ID") & F.col("VEH_MAKE_ID").isNotNull())
+    """The ``n`` makes with most vehicles in each plate state (exact text; neither may be NULL or 'NA')."""
+    rows = units.filter(is_known("VEH_LIC_STATE_ID") & is_known("VEH_MAKE_ID")) \
+        .select(*UNIT_KEY, "VEH_LIC_STATE_ID", "VEH_MAKE_ID").distinct()
     out = top_per_group(rows, "VEH_LIC_STATE_ID", "VEH_MAKE_ID", n, count_name="vehicles", rank_name="rank")
     return out.select("VEH_LIC_STATE_ID", "VEH_MAKE_ID", "vehicles", F.col("rank").cast("int"))
 

@@ -45,6 +45,11 @@ KNOWN_COLUMNS: dict[str, list[tuple[str, str]]] = {
     "damages": [("CRASH_ID", BIGINT), ("DAMAGED_PROPERTY", STRING)],
     "endorsements": [("CRASH_ID", BIGINT), ("UNIT_NBR", INT), ("DRVR_LIC_ENDORS_ID", STRING)],
     "restrictions": [("CRASH_ID", BIGINT), ("UNIT_NBR", INT), ("DRVR_LIC_RESTRIC_ID", STRING)],
+    "crash_conditions": [
+        ("CRASH_ID", BIGINT), ("RPT_VERSION", INT), ("LIGHT_COND_ID", STRING), ("WTHR_COND_ID", STRING),
+        ("SURF_COND_ID", STRING),
+    ],
+    "driver_licences": [("CRASH_ID", BIGINT), ("UNIT_NBR", INT), ("PRSN_NBR", INT), ("DRVR_LIC_NBR", STRING)],
     "code_book": [("FIELD_NAME", STRING), ("CODE_LABEL", STRING), ("CODE_CLASS", STRING)],
 }
 
