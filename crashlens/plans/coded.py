@@ -88,7 +88,7 @@ def states_without_females(person: DataFrame) -> Analysis:
     rows = person.filter(F.col("PRSN_GNDR_ID").isNotNull() & (F.col("PRSN_GNDR_ID") != "FEMALE"))
     out = sort_groups(count_groups(rows, "DRVR_LIC_STATE_ID", "driver_count"),
                       "driver_count", ["DRVR_LIC_STATE_ID"])
-    return Analysis(out, out)
+    return Analysis(out, out, [F.col("driver_count").desc(), F.col("DRVR_LIC_STATE_ID").asc_nulls_last()])
 
 
 def casualty_make_ranks(units: DataFrame, first: int = 3, last: int = 5) -> Analysis:
@@ -175,8 +175,11 @@ def speeding_makes(charges: DataFrame, person: DataFrame, units: DataFrame, k: i
 # ---------------------------------------------------------------- jobs
 
 def _run(spark: SparkSession, name: str, result: Analysis) -> DataFrame:
-    store(spark, name, result.stored)
-    return result.answer
+    """Store the result and answer from what was stored, so that it is computed once."""
+    stored = spark.read.parquet(store(spark, name, result.stored))
+    if result.answer is not result.stored:
+        return _count_answer(stored)
+    return stored.orderBy(*result.order) if result.order else stored
 
 
 def male_fatality_crashes_job(spark: SparkSession, data_dir: str) -> DataFrame:

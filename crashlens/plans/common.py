@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from crashlens.session import new_run_dir
 from crashlens.sources.tables import CrashTables
@@ -14,10 +14,12 @@ from crashlens.sources.tables import CrashTables
 class Analysis:
     """An analysis result: ``answer`` is what the question asks for, ``stored``
     is the frame the batch report stores for it (detail rows for the coded
-    count analyses, the answer itself otherwise)."""
+    count analyses, the answer itself otherwise).  ``order`` is the order it is
+    stored in, if any."""
 
     answer: DataFrame
     stored: DataFrame
+    order: list[Column] | None = None
 
 
 def tables(spark: SparkSession, data_dir: str) -> CrashTables:

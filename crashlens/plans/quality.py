@@ -1,9 +1,8 @@
 """Data-quality jobs: duplicates, orphans, dictionary validation and label profiles.
 
-Counts that accompany a write are taken from ``Observation`` metrics on that
-same write, so a table is read once per job.  The data dictionary is joined
-by broadcast only after its row count is checked against a bound; a larger
-dictionary falls back to a shuffled join.  Which columns are checked is
+Counts that accompany a write are taken from the stored Parquet files, whose
+footers hold them.  Spark chooses by size how the
+data dictionary is joined.  Which columns are checked is
 decided from the dictionary's distinct field names (at most one per column
 of a table) before the plan is built.
 """
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import clean_label, first_digits_int, lenient_int
@@ -34,23 +33,15 @@ RELATIONS = [
 VALIDATED_TABLES = ["crashes", "units", "primary_person", "endorsements", "restrictions"]
 
 
-def _count(obs_name: str):
-    return Observation(obs_name), F.count(F.lit(1)).alias("rows")
-
-
 def remove_exact_duplicates(frames: dict[str, DataFrame], out_dir: str) -> list[tuple]:
     """Write one copy of each distinct row of every table to ``out_dir/<table>``.
 
-    Returns (table_name, row_count, distinct_rows, removed_rows) per table; both
-    counts come from observations on the one write.
+    Returns (table_name, row_count, distinct_rows, removed_rows) per table.
     """
     def copy(name: str, df: DataFrame):
         def task():
-            before, before_count = _count(f"{name}_in")
-            after, after_count = _count(f"{name}_out")
-            clean = df.observe(before, before_count).distinct().observe(after, after_count)
-            clean.write.mode("errorifexists").parquet(f"{out_dir}/{name}")
-            n_in, n_out = int(before.get["rows"]), int(after.get["rows"])
+            df.distinct().write.mode("errorifexists").parquet(f"{out_dir}/{name}")
+            n_in, n_out = df.count(), df.sparkSession.read.parquet(f"{out_dir}/{name}").count()
             return name, n_in, n_out, n_in - n_out
         return task
 
@@ -59,7 +50,7 @@ def remove_exact_duplicates(frames: dict[str, DataFrame], out_dir: str) -> list[
 
 def orphans(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
     """Child rows with no parent row of equal key; a NULL key part never matches."""
-    return child.join(parent.select(*key).distinct(), key, "left_anti")
+    return child.join(parent.select(*key), key, "left_anti")
 
 
 def code_book_fields(code_book: DataFrame, columns: list[str]) -> list[str]:
@@ -71,7 +62,7 @@ def code_book_fields(code_book: DataFrame, columns: list[str]) -> list[str]:
 
 
 def dictionary_labels(code_book: DataFrame) -> DataFrame:
-    """The distinct (FIELD_NAME, CODE_LABEL) pairs, marked for broadcast when small enough."""
+    """The distinct (FIELD_NAME, CODE_LABEL) pairs."""
     return code_book.select("FIELD_NAME", "CODE_LABEL").distinct()
 
 
@@ -195,19 +186,16 @@ def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     out_dir = new_run_dir(spark, "orphan_references")
 
-    def check(i: int, relation: str, child: str, parent: str, key: list[str]):
+    def check(relation: str, child: str, parent: str, key: list[str]):
         def task():
-            seen, seen_count = _count(f"child_{i}")
-            lost, lost_count = _count(f"orphan_{i}")
-            found = orphans(t.table(child).observe(seen, seen_count), t.table(parent), key) \
-                .observe(lost, lost_count)
-            found.write.mode("errorifexists").parquet(f"{out_dir}/{child}_to_{parent}")
-            return relation, int(seen.get["rows"]), int(lost.get["rows"])
+            path = f"{out_dir}/{child}_to_{parent}"
+            orphans(t.table(child), t.table(parent), key).write.mode("errorifexists").parquet(path)
+            return relation, t.table(child).count(), spark.read.parquet(path).count()
         return task
 
     for name in {n for _, c, p, _ in RELATIONS for n in (c, p)}:
         t.table(name)
-    report = run_concurrently([check(i, *rel) for i, rel in enumerate(RELATIONS)])
+    report = run_concurrently([check(*rel) for rel in RELATIONS])
     return spark.createDataFrame(report, "relation string, child_rows bigint, orphan_rows bigint")
 
 

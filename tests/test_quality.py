@@ -94,3 +94,8 @@ def test_quarantine_and_clean_tables_split_rows(spark, odd, tmp_path):
     assert clean.count() + quarantine.count() == t.units.count()
     assert quarantine.filter(F.size("failed_columns") == 0).count() == 0
     assert rows_of(clean.unionByName(quarantine.drop("failed_columns"))) == rows_of(t.units)
+
+
+def test_duplicate_removal_of_empty_tables(spark, tmp_path):
+    empty = {n: spark.createDataFrame([], "CRASH_ID bigint, NAME string") for n in ("a", "b", "c")}
+    assert quality.remove_exact_duplicates(empty, str(tmp_path / "out")) == [(n, 0, 0, 0) for n in empty]

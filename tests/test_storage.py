@@ -216,3 +216,10 @@ def test_declared_schema_rejects_a_reordered_header(spark, tmp_path):
     write_csv(df, str(tmp_path / "c"))
     with pytest.raises(Exception, match="(?i)header|CSV"):
         read_csv(spark, str(tmp_path / "c"), schema=table_schema("charges")).collect()
+
+
+def test_report_stores_state_counts_in_descending_order(spark, odd, tmp_path):
+    report.run_report(spark, report._config_for(odd, str(tmp_path)), "coded")
+    lines = [r.value for r in spark.read.text(f"{tmp_path}/analysis_5").collect()][1:]
+    counts = [int(line.rsplit(",", 1)[1]) for line in lines]
+    assert len(counts) > 1 and counts == sorted(counts, reverse=True)
