@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.llm.batches import text_blocks
+from crashlens.llm.batches import pack_texts, text_blocks
 from crashlens.llm.passages import covered, keyed
 from crashlens.llm.rolling import BYTE_VALUES, Rolling, runs, sliding_min
 
@@ -194,11 +194,11 @@ def remove_substrings(documents: DataFrame, size: int = 100) -> DataFrame:
             yield from anchor_runs(batch.column("row").to_numpy(), texts, size)
 
     def fragments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches, block_bytes=BLOCK_BYTES):
+        for batch, texts in text_blocks(batches, block_bytes=BLOCK_BYTES, packed=True):
             yield cut_fragments(batch, texts, size)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, packed=True):
             gone, spans, kept = [], [], []
             for text, found in zip(texts, batch.column("spans").to_pylist()):
                 away = covered(found, size, len(text)) if found else np.zeros(0, bool)
@@ -213,11 +213,13 @@ def remove_substrings(documents: DataFrame, size: int = 100) -> DataFrame:
     counted = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(anchors, "anchor long, row long, run long") \
         .withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
     listed = counted.where("times > 1").groupBy("row").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
-    spans = texts.join(listed, "row").select("doc_id", "row", "text", "runs").mapInArrow(fragments, FRAGMENT) \
+    # The filter drops nothing; with it, both joins below can read one shuffle of the texts.
+    packed = texts.mapInArrow(pack_texts, "doc_id long, row long, text binary").where("row IS NOT NULL")
+    spans = packed.join(listed, "row").select("doc_id", "row", "text", "runs").mapInArrow(fragments, FRAGMENT) \
         .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "start") \
         .mapInArrow(lambda batches: repeated_fragments(batches, size, most), "doc_id long, row long, start int, stop int") \
         .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return texts.join(spans, "row", "left").select("doc_id", "text", "spans") \
+    return packed.join(spans, "row", "left").select("doc_id", "text", "spans") \
         .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
