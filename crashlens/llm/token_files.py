@@ -13,6 +13,7 @@ statistics on ``min_doc_id`` and ``max_doc_id`` lead a reader to the right block
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +31,8 @@ from crashlens.session import new_run_dir
 BLOCK_SCHEMA = ("shard int, block int, first long, bits int, min_doc_id long, max_doc_id long, "
                 "doc_ids array<bigint>, ends array<int>, ids binary")
 BLOCK_IDS = 1 << 18
-TRAILING = b".,;:!?"
+MARKS = string.punctuation.encode()
+PLAIN = (string.ascii_lowercase + string.digits).encode()
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -56,12 +58,12 @@ def unpack(data: bytes, bits: int, start: int, end: int) -> np.ndarray:
 class WordEncoder:
     """Encodes texts through a tokenizer file, one distinct word at a time.
 
-    For tokenizers that never join characters across white space and ignore the
-    case of A-Z, a text's ids are those of its words in turn.  Words repeat far
+    For tokenizers that never join characters across white space, part letters from
+    marks and ignore the case of A-Z, a text's ids are those of its words in turn.  Words repeat far
     more than texts, so their ids are kept, for up to ``max_words`` words.
     """
 
-    def __init__(self, path: str, max_words: int = 400_000):
+    def __init__(self, path: str, max_words: int = 1_000_000):
         from tokenizers import Tokenizer
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -71,11 +73,22 @@ class WordEncoder:
         self.known: dict[bytes, bytes] = {}
 
     def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of ``words``; a closing mark after a letter is a piece of its own."""
-        cut = {w: (w[:-1], w[-1:]) for w in words if len(w) > 1 and w[-1] in TRAILING and 97 <= w[-2] <= 122}
-        whole = list({p for w in words for p in cut.get(w, (w,))} - self.known.keys())
-        encoded = self.tokenizer.encode_batch([w.decode() for w in whole], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(whole, encoded))
+        """Add the ids of ``words``; closing marks after a plain letter or digit are a piece of their own."""
+        cut = {}
+        for w in words:
+            stem = w.rstrip(MARKS)
+            if 0 < len(stem) < len(w) and stem[-1] in PLAIN and b"<|" not in w:
+                cut[w] = stem, w[len(stem):]
+        pieces = {p for w in words for p in cut.get(w, (w,))} - self.known.keys()
+        # Words of plain letters are encoded as one text, which says for each id which word it belongs to.
+        letters = [p for p in pieces if p.isalpha()]
+        text = self.tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False)
+        ids = np.array(text.ids, "<u4").tobytes()
+        ends = np.searchsorted(np.array(text.word_ids, np.int64), np.arange(len(letters) + 1)) * 4
+        self.known.update((w, ids[i:j]) for w, i, j in zip(letters, ends.tolist(), ends[1:].tolist()))
+        others = [p for p in pieces if not p.isalpha()]
+        encoded = self.tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in cut.items())
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
