@@ -57,7 +57,8 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, once for each copy."""
-    return mix(docs).select(*docs.columns, F.explode("mix.shards").alias("shard")).drop("shard", ROW)
+    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != ROW)).alias("__document")
+    return mix(docs.select("doc_id", "text", "source", whole)).select("__document", F.explode("mix.shards")).select("__document.*")
 
 
 def stored_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

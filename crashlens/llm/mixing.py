@@ -88,10 +88,11 @@ def mix(documents: DataFrame, depth: int = 4, seed: int = 7) -> DataFrame:
     sources = spark.read.parquet(f"{path}/sources")
 
     line = Window.partitionBy("__source").orderBy("__bucket")
-    starts = buckets.select(F.col("__source").alias("s"), F.col("__bucket").alias("b"), (F.sum("words").over(line) - F.col("words")).alias("before"))
-    placed = sized.join(starts, F.col("__source").eqNullSafe(F.col("s")) & (F.col("__bucket") == F.col("b")))
+    starts = buckets.select(F.col("__source").alias("__source_from"), F.col("__bucket").alias("__bucket_from"),
+                            (F.sum("words").over(line) - F.col("words")).alias("__before"))
+    placed = sized.join(starts, F.col("__source").eqNullSafe(F.col("__source_from")) & (F.col("__bucket") == F.col("__bucket_from")))
     within = Window.partitionBy("__source", "__bucket").orderBy("__order", "doc_id", "__size").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    middle = F.col("before") + F.sum("__size").over(within) - F.col("__size") / 2
+    middle = F.col("__before") + F.sum("__size").over(within) - F.col("__size") / 2
     laid = placed.withColumn("__middle", middle).join(sources.withColumnsRenamed({c: f"__{c}_of" for c in sources.columns}),
                                                       F.col("__source").eqNullSafe(F.col("__source_of")))
     length, target, shards = F.col("__source_size_of"), F.col("__target_of"), F.col("__shards_of")

@@ -41,3 +41,12 @@ def test_one_row_of_each_near_duplicate_group(spark, folder):
 def test_whole_run_without_ids(spark, folder):
     spark.createDataFrame([(None, prose(i, 80), "web") for i in range(5)], SCHEMA).write.parquet(f"{folder}/documents.parquet")
     assert [r.doc_id for r in corpus_pipeline.run(spark, folder).collect()] == [None] * 5
+
+
+def test_mixing_keeps_columns_of_any_name(spark, folder):
+    names = ["s", "b", "before", "shard", "mix", "col", "words"]
+    docs = spark.createDataFrame([(i, prose(i, 80), "web", *range(i, i + len(names))) for i in range(5)],
+                                 SCHEMA + "".join(f", {n} int" for n in names))
+    mixed = corpus_pipeline.mixed_sources(spark, docs, folder)
+    assert mixed.columns == docs.columns
+    assert sorted(mixed.collect()) == sorted(docs.collect())
