@@ -9,7 +9,8 @@ A splitting tree deals the blocks out among the output shards: each node draws h
 blocks at random without replacement for its left child and leaves the rest to its right
 one, so the number of blocks of each source in a child follows the multivariate
 hypergeometric distribution and adds up to the source's quota exactly.  The tree works on
-blocks, whose number depends on the number of shards and sources, not on the rows.
+blocks, whose number depends on the number of shards and sources, not on the rows.  Within its
+shard each copy has a random place, so that sorting a shard by it shuffles the blocks' rows.
 
 The random order comes from a hash of the rows, so a rerun gives the same mix.
 """
@@ -69,9 +70,10 @@ def deal_blocks(sources: DataFrame, depth: int, seed: int) -> DataFrame:
 def mix(documents: DataFrame, depth: int = 4, seed: int = 7) -> DataFrame:
     """Every row of ``documents`` with a column ``mix`` that says what the mix takes of it.
 
-    ``mix`` has ``size`` (words), ``source_size``, ``target`` (both of the source) and ``shards``:
-    the output shard of each copy taken, so its length is the number of copies.  ``depth`` sets
-    the number of shards, ``2 ** depth``.  Rows of one source are laid out in parallel by the
+    ``mix`` has ``size`` (words), ``source_size``, ``target`` (both of the source), ``shards``:
+    the output shard of each copy taken, so its length is the number of copies, and ``places``:
+    for each copy a random number to sort its shard by.  ``depth`` sets the number of shards,
+    ``2 ** depth``.  Rows of one source are laid out in parallel by the
     leading bits of their hash, so a source of any size is no single task's work.  NULL texts and
     texts without words have size 0; a NULL source is a source of its own.  A column named
     ``mix`` is replaced; other columns stay.
@@ -100,8 +102,10 @@ def mix(documents: DataFrame, depth: int = 4, seed: int = 7) -> DataFrame:
     block = lambda copy: F.least(F.size(shards), F.floor((copy * length + F.col("__middle")) / target * F.size(shards)).cast("int") + 1)
     taken = F.when(copies > 0, F.transform(F.sequence(F.lit(0), copies - 1), lambda c: F.element_at(shards, block(c)))) \
         .otherwise(F.array().cast("array<int>"))
+    places = F.transform(taken, lambda _, c: F.xxhash64(F.lit(seed), F.lit("place"), c, "__order"))
     return laid.select(*(F.col(f"`{c}`") for c in documents.columns if c != "mix"), F.struct(
-        F.col("__size").alias("size"), length.alias("source_size"), target.alias("target"), taken.alias("shards")).alias("mix"))
+        F.col("__size").alias("size"), length.alias("source_size"), target.alias("target"), taken.alias("shards"),
+        places.alias("places")).alias("mix"))
 
 
 def mixing_job(spark: SparkSession, data_dir: str) -> DataFrame:

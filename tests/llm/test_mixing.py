@@ -43,6 +43,19 @@ def test_targets_and_draws(spark):
     assert set(words) == set(range(16)) and max(words.values()) < 2 * min(words.values())
 
 
+def test_shards_are_shuffled(spark):
+    df = documents(spark, [prose(i, 40) for i in range(600)], source=["ab"[i % 2] for i in range(600)])
+    rows = mixing.mix(df, depth=1).collect()
+    copies = sorted((shard, place, r.source, r.doc_id) for r in rows for shard, place in zip(r.mix.shards, r.mix.places, strict=True))
+    assert len({c[:2] for c in copies}) == len(copies) > 500
+    for shard in (0, 1):
+        sources = [source for s, _, source, _ in copies if s == shard]
+        changes, share = sum(a != b for a, b in zip(sources, sources[1:])), sources.count("a") / len(sources)
+        assert changes / len(sources) == pytest.approx(2 * share * (1 - share), abs=0.1)
+    other = {r.doc_id: r.mix.places for r in mixing.mix(df, depth=1, seed=8).collect()}
+    assert any(r.mix.places and other[r.doc_id] and r.mix.places != other[r.doc_id] for r in rows)
+
+
 def test_tree_keeps_quotas(spark):
     sources = spark.createDataFrame([("a", 600.0), (None, 300.0), ("c", 0.0)], "source string, target double")
     got = {r.source: r.shards for r in mixing.deal_blocks(sources, 3, 1).collect()}
