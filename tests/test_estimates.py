@@ -131,7 +131,7 @@ def test_severity_model_held_out_auc(spark, sf001):
 def test_cluster_profiles_cover_all_crashes(spark, sf001):
     from crashlens.plans.crashes import current_crashes
     out = models.crash_hotspot_clusters(spark, sf001).collect()
-    current = current_crashes(tables(spark, sf001).crashes).filter(F.col("CRASH_TS").isNotNull()).count()
+    current = current_crashes(tables(spark, sf001).crashes).count()
     assert sum(r.crashes for r in out) == current
     assert all(0 <= r.top_county_share <= 1 for r in out)
 
