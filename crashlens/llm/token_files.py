@@ -21,6 +21,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,8 +32,12 @@ from crashlens.session import new_run_dir
 BLOCK_SCHEMA = ("shard int, block int, first long, bits int, min_doc_id long, max_doc_id long, "
                 "doc_ids array<bigint>, ends array<int>, ids binary")
 BLOCK_IDS = 1 << 18
+#: Texts are encoded so many bytes at a time; each different word among them is looked up once.
+ENCODED_BYTES = 16 << 20
 MARKS = string.punctuation.encode()
 PLAIN = (string.ascii_lowercase + string.digits).encode()
+#: Latin letters that stay one letter each in lower case; a dotted capital I becomes two characters.
+LETTERS = {c for c in map(chr, range(0x250)) if c.isalpha()} - {"\u0130"}
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
@@ -69,38 +74,59 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.bits = max(1, int(self.tokenizer.get_vocab_size() - 1).bit_length())
+        # Small letters a-z are what normalising gives, so words of these alone can skip it.
+        self.small_letters = Tokenizer.from_file(path)
+        self.small_letters.normalizer = None
         self.max_words = max_words
-        self.known: dict[bytes, bytes] = {}
+        self.known = {b"": b""}
 
     def _learn(self, words: set[bytes]) -> None:
-        """Add the ids of ``words``; closing marks after a plain letter or digit are a piece of their own."""
-        cut = {}
+        """Add the ids of ``words``; closing marks after a letter or digit are a piece of their own."""
+        cut, pieces = {}, set()
         for w in words:
             stem = w.rstrip(MARKS)
-            if 0 < len(stem) < len(w) and stem[-1] in PLAIN and b"<|" not in w:
+            if 0 < len(stem) < len(w) and (stem[-1] in PLAIN or stem[-1] > 127 and stem.decode()[-1] in LETTERS) and b"<|" not in w:
                 cut[w] = stem, w[len(stem):]
-        pieces = {p for w in words for p in cut.get(w, (w,))} - self.known.keys()
-        # Words of plain letters are encoded as one text, which says for each id which word it belongs to.
-        letters = [p for p in pieces if p.isalpha()]
-        text = self.tokenizer.encode(b" ".join(letters).decode(), add_special_tokens=False)
-        ids = np.array(text.ids, "<u4").tobytes()
-        ends = np.searchsorted(np.array(text.word_ids, np.int64), np.arange(len(letters) + 1)) * 4
-        self.known.update((w, ids[i:j]) for w, i, j in zip(letters, ends.tolist(), ends[1:].tolist()))
-        others = [p for p in pieces if not p.isalpha()]
-        encoded = self.tokenizer.encode_batch([w.decode() for w in others], add_special_tokens=False)
+                pieces.update(cut[w])
+            else:
+                pieces.add(w)
+        small, letters, others = [], [], []
+        for p in pieces.difference(self.known):
+            (small if p.isalpha() and p.islower() else letters if LETTERS.issuperset(p.decode()) else others).append(p)
+        self._learn_together(self.small_letters, small)
+        self._learn_together(self.tokenizer, letters)
+        encoded = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
         self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(others, encoded))
         self.known.update((w, self.known[a] + self.known[b]) for w, (a, b) in cut.items())
 
+    def _learn_together(self, tokenizer, words: list[bytes]) -> None:
+        """Encode words of letters as texts of many words, which say for each id which word it belongs to."""
+        for first in range(0, len(words), 1000):
+            some = words[first:first + 1000]
+            text = tokenizer.encode(b" ".join(some).decode(), add_special_tokens=False)
+            ids = np.array(text.ids, "<u4").tobytes()
+            ends = (np.searchsorted(np.array(text.word_ids, np.int64), np.arange(len(some) + 1)) * 4).tolist()
+            self.known.update((w, ids[i:j]) for w, i, j in zip(some, ends, ends[1:]))
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
         # Special tokens are matched in the text as written, so "<|" keeps its case.
-        split = [(t if b"<|" in t else t.lower()).split() for t in texts]
+        lower = pa.array([t if b"<|" in t else t.lower() for t in texts], pa.large_binary())
+        split = pc.ascii_split_whitespace(lower.cast(pa.large_string()))
+        words = split.values.dictionary_encode()
+        distinct = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.max_words:
             # The words met first include nearly all frequent ones.
             self.known = dict(islice(self.known.items(), self.max_words // 2))
-        if new := set().union(*split).difference(self.known):
+        if new := set(distinct).difference(self.known):
             self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ids = pa.array(list(map(self.known.__getitem__, distinct)), pa.large_binary()).take(words.indices)
+        _, ends, data = ids.buffers()
+        if data is None:
+            return [b""] * len(texts)
+        bounds = np.frombuffer(ends, np.int64)[split.offsets.to_numpy()].tolist()
+        data = memoryview(data)
+        return [bytes(data[i:j]) for i, j in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -133,7 +159,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
                 "doc_ids": doc_ids, "ends": np.cumsum([len(p) // 4 for p in parts]).tolist(),
                 "ids": pack(ids, encoder.bits)}], schema=BLOCK_ARROW)
 
-        for batch, texts in text_blocks(batches):
+        for batch, texts in text_blocks(batches, block_bytes=ENCODED_BYTES):
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(texts)):
                 doc_ids.append(doc_id)
                 parts.append(ids + end)
