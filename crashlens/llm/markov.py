@@ -6,20 +6,24 @@ their own; other words fall into ``ENDINGS`` classes by their last letters, and
 word's chance follows its count plus one, with one share left for words never seen.
 
 Word counts cover all training texts and stay in Spark.  The driver holds the counts of at most
-``HEAD`` frequent words; those of rarer ones are joined per document.  Training starts from a
-guess fitted to at most ``START_TEXTS`` texts; each further round adds up the expected counts of
-all training texts across partitions.  Texts are trained on in pieces of ``PIECE`` words and
-scored whole: the recursion over a piece is kept as a matrix, so pieces of long and short texts
-run side by side and then join exactly.
+``HEAD`` frequent words; those of rarer ones are joined per document.  Texts are stored once as
+sequences of classes.  A guess fitted to about ``START_TEXTS`` of them is where training starts; from
+there each round adds up the expected counts of all training texts across partitions, until their
+likelihood stops rising.
+
+Texts of very different lengths run side by side as pieces of ``PIECE`` words.  A longer text is not
+broken: the recursion over each of its pieces is first kept as a matrix, and the products of these
+give the exact state before and after every piece.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +38,11 @@ OWN = 4096
 ENDINGS = 2048
 HEAD = 1 << 18
 START_TEXTS = 800
-PIECE = 128
+START_WORDS = 4096
+PIECE = 1024
+BLOCK_WORDS = 1 << 20
+#: Training ends with the first round that raises the log likelihood of all texts by less than this share.
+LEAST_RISE = 1e-4
 END = np.uint64(1)
 
 
@@ -75,205 +83,272 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class MarkovModel:
-    """``words`` (sorted hashes) with ``counts`` and ``classes``; class totals; the chances of the states."""
+class Vocabulary:
+    """``words`` (sorted hashes) with ``counts`` and ``classes``, ``own`` of them classes of their own.
+
+    ``base`` has for each ending the tokens and distinct words that share its class, and one.
+    """
 
     words: np.ndarray
     counts: np.ndarray
     classes: np.ndarray
     own: int
-    base: np.ndarray  # per ending class: tokens, distinct words and one
+    base: np.ndarray
     total: int
     distinct: int
-    start: np.ndarray
-    step: np.ndarray
-    emit: np.ndarray  # by class and state
 
     def look_up(self, words: np.ndarray, endings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The class of each word, and its count or -1 where the driver does not hold it."""
-        if not len(self.words):
-            return endings, np.full(len(words), -1)
         at = np.minimum(np.searchsorted(self.words, words), len(self.words) - 1)
         found = self.words[at] == words
         own = np.where(found, self.classes[at], -1)
         return np.where(own >= 0, own, self.own + endings), np.where(found, self.counts[at], -1)
 
 
-def _pieces(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and length of the pieces of each text, longest first, and their order by text."""
-    per = -(-lengths // PIECE)
-    number = np.arange(per.sum()) - np.repeat(np.cumsum(per) - per, per)
-    start = np.repeat(np.cumsum(lengths) - lengths, per) + number * PIECE
-    size = np.minimum(np.repeat(lengths, per) - number * PIECE, PIECE)
-    order = np.argsort(-size, kind="stable")
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
-    return start[order], size[order], place
+def vocabulary(counts: DataFrame) -> Vocabulary:
+    """What the driver holds of the word counts."""
+    end = F.col("word") == int(END)
+    total, distinct, ends = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1)), F.coalesce(F.sum(F.when(end, F.col("n"))), F.lit(0))).first()
+    # The lowest count held is read from how many words there are in each of a few hundred bands of counts.
+    band, words, least = F.floor(F.log2("n") * 8), 0, None
+    for r in sorted(counts.where(~end).groupBy(band.alias("band")).count().collect(), reverse=True):
+        words += r["count"]
+        if words > HEAD:
+            break
+        least = r.band
+    head = counts.where(~end & (band >= (least if least is not None else 1 << 20))).select("word", "n").toPandas().sort_values(["n", "word"], ascending=[False, True])
+    own = min(OWN, len(head)) + 1
+    words = np.r_[head["word"].to_numpy(np.int64), np.int64(END)].view(np.uint64)
+    classes = np.full(len(words), -1)
+    classes[:own - 1], classes[-1] = np.arange(own - 1), own - 1
+    alone = counts.sparkSession.createDataFrame([(int(w),) for w in words[classes >= 0].view(np.int64)], "word long")
+    base = np.ones(ENDINGS)
+    for r in counts.join(F.broadcast(alone), "word", "left_anti").groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("n")).collect():
+        base[r.ending] += r.n
+    order = np.argsort(words)
+    return Vocabulary(words[order], np.r_[head["n"].to_numpy(np.int64), ends][order], classes[order], own, base, total, distinct)
 
 
-def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Baum-Welch's expected uses of each start, step and emission, flattened, over pieces of texts."""
-    k = len(model.start)
-    begin, size, _ = _pieces(lengths)
-    active = [int((size > t).sum()) for t in range(int(size.max(initial=0)))]
-    ahead, scales, emits = [np.tile(model.start, (len(begin), 1))], [], []
-    for t, m in enumerate(active):
-        emits.append(model.emit[classes[begin[:m] + t]])
-        now = (ahead[-1][:m] @ model.step) * emits[-1]
-        scales.append(now.sum(1, keepdims=True))
-        ahead.append(now / scales[-1])
-    steps, emitted = np.zeros((k, k)), np.zeros((len(model.emit), k))
-    behind = np.ones((len(begin), k))
-    used, uses = [], []
-    for t in range(len(active) - 1, -1, -1):
-        m = active[t]
-        used.append(classes[begin[:m] + t])
-        uses.append(ahead[t + 1] * behind[:m])
-        onward = emits[t] * behind[:m] / scales[t]
-        steps += ahead[t][:m].T @ onward
-        behind[:m] = onward @ model.step.T
-    if used:
-        used, uses = np.concatenate(used), np.concatenate(uses)
-        for s in range(k):
-            emitted[:, s] = np.bincount(used, uses[:, s], minlength=len(emitted))
-    return np.concatenate([(model.start * behind).sum(0) if len(begin) else np.zeros(k), (steps * model.step).ravel(), emitted.ravel()])
+def as_classes(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``documents`` (``doc_id``, ``text``) as sequences of classes, stored, with what scoring needs of their words.
+
+    ``classes`` are 16-bit integers.  ``logs`` adds up the logarithms of the words' counts plus one,
+    ``within`` the chances of words within their classes; ``rare`` lists words whose counts must be joined.
+    """
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(vocabulary)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        v, row = shared.value, TaskContext.get().partitionId() << 32
+        for batch, texts in text_blocks(batches):
+            words, endings, lengths = tokens(texts)
+            classes, n = v.look_up(words, endings)
+            starts = np.cumsum(lengths) - lengths
+            per_text = lambda x: np.add.reduceat(x.astype(np.float64), starts)
+            logs, grouped = np.log10(np.maximum(n, 0) + 1), classes >= v.own
+            within = np.where(grouped, logs - np.log10(v.base[np.where(grouped, endings, 0)]), 0)
+            rare = np.flatnonzero(n < 0)
+            offsets = np.searchsorted(rare, np.r_[starts, len(words)]).astype(np.int32)
+            ends = np.r_[0, np.cumsum(lengths) * 2].astype(np.int32)
+            yield pa.RecordBatch.from_pydict({
+                "row": row + np.arange(len(texts)), "doc_id": batch.column("doc_id"), "n_tokens": lengths,
+                "n_known": per_text(n > 0).astype(np.int64), "logs": per_text(logs), "within": per_text(within),
+                "rare": pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[rare].view(np.int64))),
+                "classes": pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(classes.astype("<u2"))])})
+            row += len(texts)
+
+    path = new_run_dir(spark, "markov_classes")
+    documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        measure, "row long, doc_id long, n_tokens long, n_known long, logs double, within double, rare array<bigint>, classes binary").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _class_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Rows with their classes in a row and the lengths of their texts, ``BLOCK_WORDS`` or one text at a time."""
+    for batch in batches:
+        lengths = pc.binary_length(batch.column("classes")).to_numpy().astype(np.int64) // 2
+        block = (np.cumsum(lengths) - 1) // BLOCK_WORDS
+        for own in np.split(np.arange(len(lengths)), np.flatnonzero(np.diff(block)) + 1):
+            if len(own):
+                part = batch.slice(own[0], len(own))
+                yield part, np.frombuffer(b"".join(part.column("classes").to_pylist()), "<u2"), lengths[own]
+
+
+@dataclass(frozen=True)
+class MarkovModel:
+    """Chances of the first state, of the next ``step`` (from, to), and of each class by state (state, class)."""
+
+    start: np.ndarray
+    step: np.ndarray
+    emit: np.ndarray
+
+
+class _Pieces:
+    """Pieces of texts, longest first, so that those still running after some steps come first."""
+
+    def __init__(self, lengths: np.ndarray):
+        self.per = -(-lengths // PIECE)
+        self.first = np.cumsum(self.per) - self.per
+        self.text = np.repeat(np.arange(len(lengths)), self.per)
+        number = np.arange(len(self.text)) - self.first[self.text]
+        size = np.minimum(lengths[self.text] - number * PIECE, PIECE)
+        order = np.argsort(-size, kind="stable")
+        self.place = np.empty_like(order)
+        self.place[order] = np.arange(len(order))
+        self.begin, self.text, self.opens = ((np.cumsum(lengths) - lengths)[self.text] + number * PIECE)[order], self.text[order], number[order] == 0
+        self.active = np.searchsorted(-size[order], -np.arange(int(size.max(initial=0)))).tolist()
+
+
+def _around(model: MarkovModel, classes: np.ndarray, pieces: _Pieces) -> tuple[np.ndarray, np.ndarray]:
+    """For each piece the chances of the state before it, and those of all that follows it by its last state."""
+    k, n = len(model.start), len(pieces.begin)
+    before, after = np.repeat(model.start[:, None], n, 1), np.ones((k, n))
+    split = np.flatnonzero(pieces.per > 1)
+    if not len(split):
+        return before, after
+    # Pieces of texts that have several: how each state before leads to each state after.
+    own = np.flatnonzero(pieces.per[pieces.text] > 1)
+    through = np.repeat(np.eye(k)[:, :, None], len(own), 2)  # to, from, piece
+    for t, m in enumerate(np.searchsorted(own, pieces.active).tolist()):
+        now = (model.step.T @ through[:, :, :m].reshape(k, -1)).reshape(k, k, m) * model.emit[:, classes[pieces.begin[own[:m]] + t]][:, None]
+        through[:, :, :m] = now / now.sum((0, 1))
+    for j in range(1, int(pieces.per.max())):
+        on = split[pieces.per[split] > j]
+        last, here = pieces.place[pieces.first[on] + j - 1], pieces.place[pieces.first[on] + j]
+        state = np.einsum("tfn,fn->tn", through[:, :, np.searchsorted(own, last)], before[:, last])
+        before[:, here] = state / state.sum(0)
+    for j in range(int(pieces.per.max()) - 1, 0, -1):
+        on = split[pieces.per[split] > j]
+        last, here = pieces.place[pieces.first[on] + j - 1], pieces.place[pieces.first[on] + j]
+        rest = np.einsum("tfn,tn->fn", through[:, :, np.searchsorted(own, here)], after[:, here])
+        after[:, last] = rest / rest.sum(0)
+    return before, after
+
+
+def _ahead(model: MarkovModel, classes: np.ndarray, pieces: _Pieces, state: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The scaled forward recursion: at each step the chances of the state, of the classes, and the scale."""
+    for t, m in enumerate(pieces.active):
+        emit = model.emit[:, classes[pieces.begin[:m] + t]]
+        state = (model.step.T @ state[:, :m]) * emit
+        scale = state.sum(0)
+        state /= scale
+        yield state, emit, scale
+
+
+def expected_counts(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, float]:
+    """Baum-Welch's expected uses of each start, step and emission, flattened, and the log likelihood of all texts."""
+    k, pieces = len(model.start), _Pieces(lengths)
+    before, behind = _around(model, classes, pieces)
+    run = list(_ahead(model, classes, pieces, before))
+    likelihood = float(sum(np.log(scale).sum() for _, _, scale in run))
+    last = np.empty_like(before)
+    for state, _, _ in run:
+        last[:, :state.shape[1]] = state
+    behind /= (last * behind).sum(0)
+    steps, uses = np.zeros((k, k)), []
+    for t in range(len(run) - 1, -1, -1):
+        state, emit, scale = run[t]
+        m = len(scale)
+        uses.append(state * behind[:, :m])
+        onward = emit * behind[:, :m] / scale
+        steps += (run[t - 1][0] if t else before)[:, :m] @ onward.T
+        behind[:, :m] = model.step @ onward
+    used = np.concatenate([classes[pieces.begin[:m] + t] for t, m in enumerate(pieces.active)][::-1])
+    uses = np.concatenate(uses, 1)
+    emitted = [np.bincount(used, u, minlength=model.emit.shape[1]) for u in uses]
+    return np.concatenate([(before * behind)[:, pieces.opens].sum(1), (steps * model.step).ravel(), *emitted]), likelihood
 
 
 def updated(model: MarkovModel, counts: np.ndarray) -> MarkovModel:
     """The model that the expected counts imply; every choice keeps a small chance."""
     k = len(model.start)
-    start, step, emit = counts[:k] + 0.1, counts[k:k + k * k].reshape(k, k) + 0.1, counts[k + k * k:].reshape(-1, k) + 0.01
-    return replace(model, start=start / start.sum(), step=step / step.sum(1, keepdims=True), emit=emit / emit.sum(0))
+    start, step, emit = counts[:k] + 0.1, counts[k:k + k * k].reshape(k, k) + 0.1, counts[k + k * k:].reshape(k, -1) + 0.01
+    return MarkovModel(start / start.sum(), step / step.sum(1, keepdims=True), emit / emit.sum(1, keepdims=True))
 
 
 def log_likelihoods(model: MarkovModel, classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Natural log probability of each text's whole sequence of classes, by the scaled forward recursion."""
-    k = len(model.start)
-    begin, size, place = _pieces(lengths)
-    through, scale = np.tile(np.eye(k), (len(begin), 1, 1)), np.zeros(len(begin))
-    for t in range(int(size.max(initial=0))):
-        m = int((size > t).sum())
-        now = (through[:m].reshape(-1, k) @ model.step).reshape(m, k, k) * model.emit[classes[begin[:m] + t]][:, None, :]
-        if t % 8 == 7:
-            height = now.sum((1, 2))
-            scale[:m] += np.log(height)
-            now /= height[:, None, None]
-        through[:m] = now
-    per = -(-lengths // PIECE)
-    first = np.cumsum(per) - per
-    state, out = np.tile(model.start, (len(lengths), 1)), np.zeros(len(lengths))
-    for j in range(int(per.max(initial=0))):
-        on = np.flatnonzero(per > j)
-        own = place[first[on] + j]
-        now = np.einsum("ni,nij->nj", state[on], through[own])
-        height = now.sum(1)
-        out[on] += np.log(height) + scale[own]
-        state[on] = now / height[:, None]
-    return out
-
-
-def train(documents: DataFrame, counts: DataFrame, rounds: int = 2, seed: int = 11) -> MarkovModel:
-    """A model of the texts in ``documents`` with the word counts ``counts`` of the same texts."""
-    totals = counts.agg(F.sum("n"), F.count(F.lit(1))).first()
-    head = counts.where(F.col("word") != int(END)).orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    own = min(OWN, len(head)) + 1
-    words = np.r_[head["word"].to_numpy(np.int64), np.int64(END)].view(np.uint64)
-    n = np.r_[head["n"].to_numpy(np.int64), counts.where(F.col("word") == int(END)).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]]
-    classes = np.full(len(words), -1)
-    classes[:own - 1], classes[-1] = np.arange(own - 1), own - 1
-    base = np.ones(ENDINGS)
-    alone = [int(w) for w in words[classes >= 0].view(np.int64)]
-    shares = counts.join(F.broadcast(counts.sparkSession.createDataFrame([(w,) for w in alone], "word long")), "word", "left_anti")
-    for r in shares.groupBy("ending").agg((F.sum("n") + F.count(F.lit(1))).alias("n")).collect():
-        base[r.ending] += r.n
-    order = np.argsort(words)
-    rng = np.random.default_rng(seed)
-    emit = rng.uniform(0.5, 1.5, (own + ENDINGS, STATES))
-    step = np.full((STATES, STATES), 0.3 / STATES) + np.eye(STATES) * 0.7
-    model = MarkovModel(words[order], n[order], classes[order], own, base, totals[0] or 0, totals[1],
-                        np.full(STATES, 1 / STATES), step, emit / emit.sum(0))
+    pieces = _Pieces(lengths)
+    scales = np.zeros(len(pieces.begin))
+    for _, _, scale in _ahead(model, classes, pieces, _around(model, classes, pieces)[0]):
+        scales[:len(scale)] += np.log(scale)
+    return np.bincount(pieces.text, scales, minlength=len(lengths))
 
-    first = documents.where("text IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(START_TEXTS).select("text").collect()
+
+def train(texts: DataFrame, classes: int, seed: int = 11) -> MarkovModel:
+    """A model of the stored sequences of ``classes`` classes in ``texts``; without texts, a guess."""
+    rng = np.random.default_rng(seed)
+    emit = rng.uniform(0.5, 1.5, (STATES, classes))
+    model = MarkovModel(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.3 / STATES) + np.eye(STATES) * 0.7, emit / emit.sum(1, keepdims=True))
+    short = texts.where(F.col("n_tokens") <= START_WORDS)
+    chosen = F.pmod(F.xxhash64("row"), F.lit(max(short.count(), 1))) < START_TEXTS
+    first = short.where(chosen).select("row", "classes").toPandas().sort_values("row")["classes"].tolist()
     if first:
-        seen, endings, lengths = tokens([r.text.encode() for r in first])
-        known = model.look_up(seen, endings)[0]
+        known, lengths = np.frombuffer(b"".join(first), "<u2"), np.array([len(c) // 2 for c in first])
         for _ in range(15):
-            model = updated(model, expected_counts(model, known, lengths))
-    for _ in range(rounds if first else 0):
-        model = updated(model, _gathered(documents, model))
-    return model
+            model = updated(model, expected_counts(model, known, lengths)[0])
+    before = -np.inf
+    while True:
+        counts, likelihood = _gathered(texts, model)
+        if not likelihood - before > LEAST_RISE * abs(likelihood):
+            return model
+        model, before = updated(model, counts), likelihood
 
 
-def _gathered(documents: DataFrame, model: MarkovModel) -> np.ndarray:
-    """The expected counts of all texts, added up across partitions."""
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+def _gathered(texts: DataFrame, model: MarkovModel) -> tuple[np.ndarray, float]:
+    """The expected counts and the log likelihood of all texts, added up across partitions."""
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
-        for _, texts in text_blocks(batches):
-            words, endings, lengths = tokens(texts)
-            total = total + expected_counts(shared.value, shared.value.look_up(words, endings)[0], lengths)
+        for _, classes, lengths in _class_blocks(batches):
+            total = total + np.append(*expected_counts(shared.value, classes, lengths))
         if not isinstance(total, int):
             cells = np.flatnonzero(total)
             yield pa.RecordBatch.from_pydict({"cell": cells.astype(np.int32), "n": total[cells]})
 
-    rows = documents.select("text").mapInArrow(expect, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    rows = texts.select("classes").mapInArrow(expect, "cell int, n double").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     k = len(model.start)
-    out = np.zeros(k + k * k + model.emit.size)
+    out = np.zeros(k + k * k + model.emit.size + 1)
     out[rows["cell"]] = rows["n"]
-    return out
+    return out[:-1], float(out[-1])
 
 
-def score(documents: DataFrame, counts: DataFrame, model: MarkovModel) -> DataFrame:
-    """(doc_id, n_tokens, n_known, base_score, score) for each row of ``documents`` (``doc_id``, ``text``).
+def score(texts: DataFrame, counts: DataFrame, vocabulary: Vocabulary, model: MarkovModel) -> DataFrame:
+    """(doc_id, n_tokens, n_known, base_score, score) for each row of ``texts``, the result of ``as_classes``.
 
     ``score`` is the model's log10 probability of the whole text, ``base_score`` that of independent
     words by their counts plus one.  ``n_known`` counts tokens seen in training.  A NULL text is empty
     and consists of its end alone.  Rows with equal ids are scored apart.
     """
-    spark = documents.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    shared = texts.sparkSession.sparkContext.broadcast(model)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        m, row = shared.value, TaskContext.get().partitionId() << 32
-        for batch, texts in text_blocks(batches):
-            words, endings, lengths = tokens(texts)
-            classes, n = m.look_up(words, endings)
-            starts = np.cumsum(lengths) - lengths
-            per_text = lambda x: np.add.reduceat(x.astype(np.float64), starts)
-            held, logs = n >= 0, np.log10(np.maximum(n, 0) + 1)
-            grouped = classes >= m.own
-            within = np.where(grouped, logs - np.log10(m.base[np.where(grouped, endings, 0)]), 0)
-            # Words that the driver does not hold are left for the join, as lists.
-            rare = np.flatnonzero(~held)
-            offsets = np.searchsorted(rare, np.r_[starts, len(words)]).astype(np.int32)
-            yield pa.RecordBatch.from_pydict({
-                "row": row + np.arange(len(texts)), "doc_id": batch.column("doc_id"), "n_tokens": lengths,
-                "n_known": per_text(n > 0).astype(np.int64), "logs": per_text(logs),
-                "score": log_likelihoods(m, classes, lengths) / np.log(10) + per_text(within),
-                "rare": pa.ListArray.from_arrays(pa.array(offsets), pa.array(words[rare].view(np.int64)))})
-            row += len(texts)
-
-    path = new_run_dir(spark, "markov_scores")
-    documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        measure, "row long, doc_id long, n_tokens long, n_known long, logs double, score double, rare array<bigint>").write.parquet(path)
-    rows = spark.read.parquet(path)
-    joined = rows.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word") \
+        for batch, classes, lengths in _class_blocks(batches):
+            scores = log_likelihoods(shared.value, classes, lengths) / np.log(10)
+            yield batch.drop_columns(["classes"]).append_column("sequence", pa.array(scores))
+
+    known = ["row", "doc_id", "n_tokens", "n_known", "logs", "within"]
+    rows = texts.select(*known, "classes").mapInArrow(
+        measure, "row long, doc_id long, n_tokens long, n_known long, logs double, within double, sequence double")
+    joined = texts.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word") \
         .groupBy("row").agg(F.count(F.lit(1)).alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     more, more_logs = F.coalesce("more", F.lit(0)), F.coalesce("more_logs", F.lit(0.0))
-    flat = float(np.log10(model.total + model.distinct + 1))
-    return rows.drop("rare").join(joined, "row", "left").select(
+    flat = float(np.log10(vocabulary.total + vocabulary.distinct + 1))
+    return rows.join(joined, "row", "left").select(
         "doc_id", "n_tokens", (F.col("n_known") + more).alias("n_known"),
-        (F.col("logs") + more_logs - F.col("n_tokens") * F.lit(flat)).alias("base_score"), (F.col("score") + more_logs).alias("score"))
+        (F.col("logs") + more_logs - F.col("n_tokens") * F.lit(flat)).alias("base_score"),
+        (F.col("sequence") + F.col("within") + more_logs).alias("score"))
 
 
 def markov_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a model of those outside a held-out seventh."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
     held_out, path = in_fold("doc_id", 7, 2), new_run_dir(spark, "word_counts")
-    training = documents.where(~held_out)
-    word_counts(training).write.parquet(path)
+    word_counts(documents.where(~held_out)).write.parquet(path)
     counts = spark.read.parquet(path)
-    model = train(training, counts)
-    return score(documents, counts, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(int(model.total)).cast("long").alias("train_tokens"), "base_score", "score")
+    held = vocabulary(counts)
+    texts = as_classes(documents, held)
+    model = train(texts.where(~held_out), held.own + ENDINGS)
+    return score(texts, counts, held, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(int(held.total)).cast("long").alias("train_tokens"), "base_score", "score")

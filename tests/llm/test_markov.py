@@ -14,8 +14,7 @@ from tests.llm.rows import ODD, documents, prose
 
 def small_model(rng, classes=5, states=3):
     chances = lambda *shape: (lambda x: x / x.sum(-1, keepdims=True))(rng.uniform(0.1, 1, shape))
-    empty = np.zeros(0)
-    return markov.MarkovModel(empty, empty, empty, 0, empty, 0, 0, chances(states), chances(states, states), chances(states, classes).T)
+    return markov.MarkovModel(chances(states), chances(states, states), chances(states, classes))
 
 
 def plain_paths(m, seq):
@@ -23,7 +22,7 @@ def plain_paths(m, seq):
     for path in product(range(len(m.start)), repeat=len(seq) + 1):
         p = m.start[path[0]]
         for a, b, c in zip(path, path[1:], seq):
-            p *= m.step[a, b] * m.emit[c, b]
+            p *= m.step[a, b] * m.emit[b, c]
         yield path, p
 
 
@@ -39,10 +38,13 @@ def test_likelihood_and_expected_counts_match_all_paths(monkeypatch):
             counts[path[0]] += p / totals[-1]
             for a, b, c in zip(path, path[1:], t):
                 counts[3 + 3 * a + b] += p / totals[-1]
-                counts[12 + 3 * c + b] += p / totals[-1]
-    assert markov.expected_counts(m, classes, lengths) == pytest.approx(counts)
-    monkeypatch.setattr(markov, "PIECE", 2)
-    assert markov.log_likelihoods(m, classes, lengths) == pytest.approx(np.log(totals))
+                counts[12 + 5 * b + c] += p / totals[-1]
+    # Texts give the same whether they fit into one piece or not.
+    for piece in (1024, 2, 1):
+        monkeypatch.setattr(markov, "PIECE", piece)
+        expected, likelihood = markov.expected_counts(m, classes, lengths)
+        assert expected == pytest.approx(counts) and likelihood == pytest.approx(np.log(totals).sum())
+        assert markov.log_likelihoods(m, classes, lengths) == pytest.approx(np.log(totals))
 
 
 def test_scores(spark, tmp_path):
@@ -60,16 +62,36 @@ def test_scores(spark, tmp_path):
         assert r.score < 0
 
 
+def scored(df):
+    counts = markov.word_counts(df)
+    held = markov.vocabulary(counts)
+    texts = markov.as_classes(df, held)
+    return markov.score(texts, counts, held, markov.train(texts, held.own + markov.ENDINGS)).collect()
+
+
 def test_rare_words_join_and_empty_table(spark, monkeypatch):
     df = documents(spark, [prose(i, 60, 300) for i in range(40)])
-    counts = markov.word_counts(df)
-    whole = {r.doc_id: r for r in markov.score(df, counts, markov.train(df, counts, 1)).collect()}
+    whole = {r.doc_id: r for r in scored(df)}
     monkeypatch.setattr(markov, "HEAD", 50)
     monkeypatch.setattr(markov, "OWN", 40)
-    for r in markov.score(df, counts, markov.train(df, counts, 1)).collect():
+    for r in scored(df):
         assert r.n_known == r.n_tokens and r.base_score == pytest.approx(whole[r.doc_id].base_score)
-    none = df.limit(0)
-    assert markov.score(none, markov.word_counts(none), markov.train(none, markov.word_counts(none))).collect() == []
+    monkeypatch.setattr(markov, "HEAD", 0)
+    assert {r.doc_id: r.base_score for r in scored(df)} == pytest.approx({i: r.base_score for i, r in whole.items()})
+    assert scored(df.limit(0)) == []
+
+
+def test_training_raises_the_likelihood_of_all_texts(spark, monkeypatch):
+    """Words come in pairs; a guess from a single text has not seen most of them."""
+    df = documents(spark, [" ".join(f"a{j % 7} b{(i + j) % 50}" for j in range(i % 30)) for i in range(300)])
+    held = markov.vocabulary(markov.word_counts(df))
+    texts = markov.as_classes(df, held)
+    monkeypatch.setattr(markov, "START_TEXTS", 1)
+    reached, gathered = [], markov._gathered
+    monkeypatch.setattr(markov, "_gathered", lambda *a: (lambda r: (reached.append(r[1]), r)[1])(gathered(*a)))
+    markov.train(texts, held.own + markov.ENDINGS)
+    assert len(reached) > 3 and all(b > a for a, b in zip(reached[:-2], reached[1:-1]))
+    assert reached[-1] - reached[-2] <= markov.LEAST_RISE * abs(reached[-1])
 
 
 def test_beats_independent_words_on_held_out_texts(spark, sf001):
