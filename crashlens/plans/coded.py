@@ -51,13 +51,13 @@ def _count_answer(df: DataFrame, name: str = "row_count") -> DataFrame:
 def male_fatality_crashes(person: DataFrame, min_deaths: int = 2) -> Analysis:
     """Person rows of men with a death count above ``min_deaths``; their count."""
     rows = person.filter((F.col("PRSN_GNDR_ID") == "MALE") & (F.col("DEATH_CNT") > min_deaths))
-    return Analysis(_count_answer(rows), rows)
+    return Analysis(_count_answer(rows), rows, detail=True)
 
 
 def two_wheelers(units: DataFrame, text: str = "MOTORCYCLE") -> Analysis:
     """Unit rows whose body style contains MOTORCYCLE; their count (charges not consulted)."""
     rows = units.filter(F.col("VEH_BODY_STYL_ID").contains(text))
-    return Analysis(_count_answer(rows), rows)
+    return Analysis(_count_answer(rows), rows, detail=True)
 
 
 def fatal_no_airbag_makes(units: DataFrame, person: DataFrame, k: int = 5) -> Analysis:
@@ -80,7 +80,7 @@ def licensed_hit_and_run(units: DataFrame, person: DataFrame) -> Analysis:
     lic = person.filter(licensed()).select("CRASH_ID", "DRVR_LIC_TYPE_ID")
     pairs = hnr.join(lic, "CRASH_ID", "inner").select("CRASH_ID", "VEH_HNR_FL", "DRVR_LIC_TYPE_ID")
     answer = join_count([hnr, lic], ["CRASH_ID"], name="row_count")
-    return Analysis(answer, pairs)
+    return Analysis(answer, pairs, detail=True)
 
 
 def states_without_females(person: DataFrame) -> Analysis:
@@ -144,7 +144,7 @@ def insured_severe_damage(damages: DataFrame, units: DataFrame, level: int = 4)
     rows = dmg.join(veh, "CRASH_ID", "inner")
     rows = rows.select("CRASH_ID", *[f"DAMAGES_{c}" if c in unit_cols else c for c in dmg_cols],
                        *unit_cols)
-    return Analysis(rows, rows)
+    return Analysis(rows, rows, detail=True)
 
 
 def top_plate_states(units: DataFrame, k: int = 25) -> DataFrame:

@@ -15,11 +15,12 @@ class Analysis:
     """An analysis result: ``answer`` is what the question asks for, ``stored``
     is the frame the batch report stores for it (detail rows for the coded
     count analyses, the answer itself otherwise).  ``order`` is the order it is
-    stored in, if any."""
+    stored in, if any.  ``detail`` marks stored rows that grow with the input."""
 
     answer: DataFrame
     stored: DataFrame
     order: list[Column] | None = None
+    detail: bool = False
 
 
 def tables(spark: SparkSession, data_dir: str) -> CrashTables:

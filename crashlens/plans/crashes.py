@@ -9,14 +9,17 @@ itself.  Times are read in UTC.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from crashlens.functions.times import utc_date, utc_hour, utc_month_start, utc_month_text, utc_weekday
 from crashlens.operators.sessions import gap_sessions
-from crashlens.operators.versions import latest_version, merge_latest
+from crashlens.operators.versions import latest_version
 from crashlens.plans.common import store, tables
 from crashlens.session import new_run_dir
+from crashlens.sources.sinks import path_exists
+from crashlens.sources.tables import table_schema
 
 FATAL = "FATAL"
 SERIOUS = "SUSPECTED SERIOUS INJURY"
@@ -157,60 +160,46 @@ def export_by_month(current: DataFrame, folder: str, writers_per_month: int = 8,
         .partitionBy("month").parquet(folder)
 
 
-class CurrentCrashTable:
-    """The current crash table at ``root``, kept as numbered snapshots.
+def read_current_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The current crash table in ``folder``; empty before the first merge."""
+    schema = table_schema("crashes")
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], schema)
+    return _buckets(spark, folder).drop("bucket")
 
-    ``merge(batch)`` writes the next snapshot: the current rows merged with the
-    batch, higher version winning per crash.  The newest snapshot with a
-    success marker is the current table, so a merge that fails half-way leaves
-    the previous table in place, and nothing is ever deleted.  Each merge
-    rewrites the whole table; a table format with MERGE support would rewrite
-    only the touched files.
+
+def _buckets(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(table_schema("crashes").add("bucket", IntegerType())).parquet(folder)
+
+
+def merge_current_table(spark: SparkSession, folder: str, batch: DataFrame, buckets: int = 32) -> None:
+    """Merge report versions into the current crash table in ``folder``: per crash the higher version wins.
+
+    The table is Parquet, partitioned by a hash of ``CRASH_ID``, and only the
+    buckets that the batch touches are read and replaced.  Choose ``buckets``, once for a
+    table, so that one of them suits a task.  Merging rows again changes nothing, so
+    a merge that failed is mended by repeating it, unless it failed while Spark was moving
+    finished buckets into place; then the feed must be merged anew.
     """
+    rows = batch.select(*table_schema("crashes").names).withColumn("bucket", F.pmod(F.xxhash64("CRASH_ID"), F.lit(buckets)).cast("int"))
+    touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
+    if path_exists(spark, folder):
+        rows = rows.unionByName(_buckets(spark, folder).filter(F.col("bucket").isin(touched)))
+    latest_version(rows, "CRASH_ID", "RPT_VERSION").repartition("bucket").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(folder)
 
-    def __init__(self, spark: SparkSession, root: str, schema=None):
-        from crashlens.sources.tables import table_schema
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema or table_schema("crashes")
-
-    def _fs(self):
-        jvm = self.spark._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), jvm
-
-    def _snapshots(self) -> list[tuple[int, bool]]:
-        fs, jvm = self._fs()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        if not fs.exists(root):
-            return []
-        found = []
-        for st in fs.listStatus(root):
-            name = st.getPath().getName()
-            if name.startswith("snapshot="):
-                complete = fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))
-                found.append((int(name.split("=", 1)[1]), bool(complete)))
-        return sorted(found)
-
-    def versions(self) -> list[int]:
-        """Numbers of the complete snapshots, oldest first."""
-        return [number for number, complete in self._snapshots() if complete]
-
-    def current(self) -> DataFrame:
-        """The current table (empty before the first merge)."""
-        versions = self.versions()
-        if not versions:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.root}/snapshot={versions[-1]:06d}")
-
-    def merge(self, batch: DataFrame) -> int:
-        """Merge a batch of report versions; returns the new snapshot number."""
-        # Numbers of incomplete snapshots (left by a failed merge) are skipped, not reused.
-        taken = [number for number, _ in self._snapshots()]
-        number = (taken[-1] + 1) if taken else 1
-        merged = merge_latest(self.current(), batch.select(*self.schema.fieldNames()))
-        merged.write.mode("errorifexists").parquet(f"{self.root}/snapshot={number:06d}")
-        return number
+
+def crash_report_history(crashes: DataFrame) -> DataFrame:
+    """Every report version that was ever current, with the period in which it was.
+
+    A version is current from when it is received until any higher one is.  One received
+    together with a higher version, or after it, never was.
+    """
+    versions = crashes.dropDuplicates(["CRASH_ID", "RPT_VERSION"])
+    higher = Window.partitionBy("CRASH_ID").orderBy(F.desc("RPT_VERSION")).rowsBetween(Window.unboundedPreceding, -1)
+    periods = versions.withColumnRenamed("RPT_RECEIVED_TS", "valid_from").withColumn("valid_to", F.min("valid_from").over(higher))
+    return periods.filter(F.col("valid_to").isNull() | (F.col("valid_from") < F.col("valid_to"))) \
+        .select(*[c for c in crashes.columns if c != "RPT_RECEIVED_TS"], "valid_from", "valid_to")
 
 
 # ---------------------------------------------------------------- jobs
@@ -227,10 +216,15 @@ def crash_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     returned.
     """
     feed = tables(spark, data_dir).crashes
-    table = CurrentCrashTable(spark, new_run_dir(spark, "crash_report_upsert"))
-    table.merge(feed)
-    table.merge(feed)
-    return table.current()
+    folder = new_run_dir(spark, "crash_report_upsert")
+    merge_current_table(spark, folder, feed)
+    merge_current_table(spark, folder, feed)
+    return read_current_table(spark, folder)
+
+
+def crash_report_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the history of report versions."""
+    return spark.read.parquet(store(spark, "crash_report_history", crash_report_history(tables(spark, data_dir).crashes)))
 
 
 def county_monthly_severity_job(spark: SparkSession, data_dir: str) -> DataFrame:

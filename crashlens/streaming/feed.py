@@ -15,12 +15,16 @@ how a scheduled job is run; otherwise the query keeps running.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StructType
 
 from crashlens.functions.times import utc_date
-from crashlens.plans.crashes import CurrentCrashTable
+from crashlens.plans.crashes import FATAL, SERIOUS, merge_current_table, read_current_table
 from crashlens.sources.sinks import path_exists
 from crashlens.sources.tables import table_schema
 
@@ -64,16 +68,11 @@ def start_current_table(spark: SparkSession, landing: str, table: str, checkpoin
     repeated report changes nothing.
     """
     def merge(batch: DataFrame, batch_id: int) -> None:
-        CurrentCrashTable(batch.sparkSession, table).merge(batch)
+        merge_current_table(batch.sparkSession, table, batch)
 
     return _each_batch(_source(spark, landing, "crashes", files_per_batch), merge, checkpoint, available_now)
 
 
-def read_current_table(spark: SparkSession, table: str) -> DataFrame:
-    """The current crash table: the latest version of each crash that has arrived."""
-    return CurrentCrashTable(spark, table).current()
-
-
 # ---------------------------------------------------------------- daily counts
 
 def on_time(late_days: int = LATE_DAYS):
@@ -165,6 +164,53 @@ def read_fatal_alerts(spark: SparkSession, out: str) -> DataFrame:
     return _earliest(spark.read.schema(ALERT_SCHEMA).parquet(out))
 
 
+# ---------------------------------------------------------------- lookout notices
+
+FLED_VEHICLE = ["CRASH_ID", "UNIT_NBR", "VEH_MAKE_ID", "VEH_MOD_ID", "VEH_COLOR_ID", "VEH_BODY_STYL_ID", "VEH_LIC_STATE_ID"]
+_REPORT = ["RPT_VERSION", "CNTY_NAME", "CRASH_TS"]
+
+
+def start_lookout_notices(spark: SparkSession, crash_landing: str, unit_landing: str, out: str, checkpoint: str,
+                          available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Write a notice for each vehicle that fled a fatal or serious crash, once both feeds have told of it.
+
+    The feeds are joined as streams, in whatever order their rows arrive.  One side may come any
+    time after the other, so no watermark may drop state; it holds severe reports and fled
+    vehicles alone.  A vehicle gets a second notice only as a correction, when a lower severe
+    version of its crash's report arrives after the one in its notice.
+    """
+    use_rocksdb_state(spark)
+    severe = _source(spark, crash_landing, "crashes", files_per_batch) \
+        .filter(F.col("CRASH_SEV_ID").isin(FATAL, SERIOUS)).select("CRASH_ID", *_REPORT)
+    fled = _source(spark, unit_landing, "units", files_per_batch).filter(F.col("VEH_HNR_FL") == "Y").select(*FLED_VEHICLE)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        notices = _first_notices(batch)
+        if path_exists(batch.sparkSession, out):
+            sent = _first_notices(_notices(batch.sparkSession, out).filter(F.col("batch_id") < batch_id)).alias("sent")
+            same = reduce(and_, [F.col(f"new.{c}").eqNullSafe(F.col(f"sent.{c}")) for c in FLED_VEHICLE])
+            notices = notices.alias("new").join(sent, same & (F.col("sent.RPT_VERSION") <= F.col("new.RPT_VERSION")), "left_anti")
+        notices.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return _each_batch(fled.join(severe, "CRASH_ID"), write, checkpoint, available_now)
+
+
+def _first_notices(pairs: DataFrame) -> DataFrame:
+    """One row per vehicle, with its crash's lowest report version."""
+    return pairs.groupBy(*FLED_VEHICLE).agg(F.min(F.struct(*_REPORT)).alias("r")).select(*FLED_VEHICLE, "r.*")
+
+
+def _notices(spark: SparkSession, out: str) -> DataFrame:
+    units, crashes = table_schema("units"), table_schema("crashes")
+    fields = [units[c] for c in FLED_VEHICLE] + [crashes[c] for c in _REPORT]
+    return spark.read.schema(StructType(fields).add("batch_id", LongType())).parquet(out)
+
+
+def read_lookout_notices(spark: SparkSession, out: str) -> DataFrame:
+    """The notices in force: one per vehicle, with corrections applied."""
+    return _first_notices(_notices(spark, out)).drop("RPT_VERSION")
+
+
 # ---------------------------------------------------------------- file ingest
 
 def start_units_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,

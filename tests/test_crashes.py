@@ -3,15 +3,18 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlens.operators.sessions import gap_sessions
 from crashlens.operators.versions import latest_version, merge_latest
 from crashlens.plans import crashes
+from crashlens.plans.common import tables
 from crashlens.plans.sql import load
 from tests.oracle import assert_same, rows_of
 
 JOBS = {
     "crash_report_upsert": crashes.crash_report_upsert,
+    "crash_report_history": crashes.crash_report_history_job,
     "county_monthly_severity": crashes.county_monthly_severity_job,
     "daily_crash_trend": crashes.daily_crash_trend_job,
     "hour_weekday_profile": crashes.hour_weekday_profile_job,
@@ -79,37 +82,39 @@ def test_utc_helpers(spark):
 
 
 def test_current_table_merges_batches_in_any_order(spark, odd, tmp_path):
-    from pyspark.sql import functions as F
-    from crashlens.plans.common import tables
-    from crashlens.plans.crashes import CurrentCrashTable
     feed = tables(spark, odd).crashes
     cut = feed.agg(F.percentile_approx("CRASH_ID", 0.5)).first()[0]
-    early = feed.filter(F.col("RPT_VERSION") == 1)
-    later = feed.filter(F.col("RPT_VERSION") > 1)
-    table = CurrentCrashTable(spark, str(tmp_path / "current"))
-    table.merge(later.filter(F.col("CRASH_ID") <= cut))
-    table.merge(early)
-    table.merge(later)
+    early, later = feed.filter(F.col("RPT_VERSION") == 1), feed.filter(F.col("RPT_VERSION") > 1)
+    folder = str(tmp_path / "current")
+    assert crashes.read_current_table(spark, folder).count() == 0
+    for batch in (later.filter(F.col("CRASH_ID") <= cut), early, later):
+        crashes.merge_current_table(spark, folder, batch, buckets=4)
     want = rows_of(latest_version(feed))
-    assert rows_of(table.current()) == want
-    assert table.merge(early) == 4
-    assert rows_of(table.current()) == want
-    assert table.versions() == [1, 2, 3, 4]
+    assert rows_of(crashes.read_current_table(spark, folder)) == want
+    crashes.merge_current_table(spark, folder, early, buckets=4)
+    assert rows_of(crashes.read_current_table(spark, folder)) == want
 
 
-def test_current_table_skips_a_failed_snapshot(spark, odd, tmp_path):
-    from crashlens.plans.common import tables
-    from crashlens.plans.crashes import CurrentCrashTable
+def test_merge_replaces_only_touched_buckets(spark, odd, tmp_path):
+    feed, folder = tables(spark, odd).crashes, tmp_path / "current"
+    files = lambda: {p.parent.name: p.name for p in folder.glob("bucket=*/part-*")}
+    crashes.merge_current_table(spark, str(folder), feed, buckets=8)
+    before, want = files(), rows_of(crashes.read_current_table(spark, str(folder)))
+    crashes.merge_current_table(spark, str(folder), feed.limit(1), buckets=8)
+    assert sum(before[b] != name for b, name in files().items()) == 1 and len(before) == 8
+    crashes.merge_current_table(spark, str(folder), feed.limit(0), buckets=8)
+    assert rows_of(crashes.read_current_table(spark, str(folder))) == want
+
+
+def test_history_reproduces_past_tables(spark, odd):
     feed = tables(spark, odd).crashes
-    table = CurrentCrashTable(spark, str(tmp_path / "current"))
-    table.merge(feed.filter("RPT_VERSION = 1"))
-    # A made-up leftover of a merge that failed before committing: data but no success marker.
-    feed.limit(3).write.parquet(str(tmp_path / "current" / "snapshot=000002"))
-    (tmp_path / "current" / "snapshot=000002" / "_SUCCESS").unlink()
-    assert table.versions() == [1]
-    assert table.merge(feed) == 3
-    assert table.versions() == [1, 3]
-    assert rows_of(table.current()) == rows_of(latest_version(feed))
+    history = crashes.crash_report_history(feed).cache()
+    for share in (0.2, 0.7, 1.0):
+        moment = feed.agg(F.percentile_approx(F.unix_micros("RPT_RECEIVED_TS"), share)).first()[0]
+        at = F.timestamp_micros(F.lit(moment))
+        valid = history.filter((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        past = latest_version(feed.filter(F.col("RPT_RECEIVED_TS") <= at))
+        assert rows_of(valid.select("CRASH_ID", "RPT_VERSION", "CRASH_SEV_ID")) == rows_of(past.select("CRASH_ID", "RPT_VERSION", "CRASH_SEV_ID"))
 
 
 def test_rewriting_a_month_replaces_only_that_month(spark, odd, tmp_path):

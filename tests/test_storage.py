@@ -98,6 +98,20 @@ def test_report_from_config_file(spark, odd, tmp_path):
     assert spark.read.parquet(str(out / "analysis_9")).count() == summary["analysis_9"]
 
 
+def test_report_writes_detail_rows_in_parallel(spark, odd, tmp_path):
+    config = report._config_for(odd, str(tmp_path / "out"), "parquet")
+    config["data_file_name"]["Units"] = str(tmp_path / "units.parquet")
+    tables(spark, odd).units.repartition(5).write.parquet(config["data_file_name"]["Units"])
+    spark.conf.set("spark.sql.files.openCostInBytes", "128m")  # one task for each file
+    try:
+        for single_file, files in ((None, 5), (True, 1)):
+            report.run_report(spark, config if single_file is None else config | {"single_file": single_file})
+            assert count_data_files(spark, str(tmp_path / "out" / "analysis_2")) == files
+            assert count_data_files(spark, str(tmp_path / "out" / "analysis_6")) == 1
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
 def test_report_rejects_bad_format_before_writing(spark, odd, tmp_path):
     config = {"data_file_name": {}, "output_path": {f"task_{i}": str(tmp_path / f"a{i}") for i in range(1, 11)},
               "file_format": "xml"}
