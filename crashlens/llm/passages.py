@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.llm.batches import text_blocks
@@ -109,6 +109,11 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), F.xxhash64("doc_id", "text").alias("row"), "text")
 
 
+def settled_apart(content: str) -> Column:
+    """Spreads the rows of an anchor that come without ``content``: they only pass through, so any task will do."""
+    return F.when(F.coalesce(F.octet_length(content), F.lit(0)) == 0, F.col("row"))
+
+
 def remove_passages(documents: DataFrame, size: int = 50) -> DataFrame:
     """(doc_id, n_words, n_removed, kept) for each row of ``documents`` (``doc_id``, ``text``).
 
@@ -137,7 +142,7 @@ def remove_passages(documents: DataFrame, size: int = 50) -> DataFrame:
 
     texts = keyed(documents)
     spans = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(spread, RUN) \
-        .repartition("anchor").sortWithinPartitions("anchor", "doc_id") \
+        .repartition("anchor", settled_apart("hashes")).sortWithinPartitions("anchor", "doc_id") \
         .mapInArrow(repeated_windows, "doc_id long, row long, start int, stop int") \
         .groupBy("doc_id", "row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return texts.join(spans, ["doc_id", "row"], "left").select("doc_id", "text", "spans") \

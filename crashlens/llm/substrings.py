@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.llm.batches import pack_texts, text_blocks
-from crashlens.llm.passages import covered, keyed
+from crashlens.llm.passages import covered, keyed, settled_apart
 from crashlens.llm.rolling import BYTE_VALUES, Rolling, runs, sliding_min
 
 FRAGMENT = "anchor long, doc_id long, row long, start int, back int, n int, bytes binary"
@@ -41,10 +41,11 @@ def inner_size(size: int) -> int:
 
 
 def anchor_runs(rows: np.ndarray, texts: list[bytes], size: int) -> Iterator[pa.RecordBatch]:
-    """(anchor, row, run): runs of windows of one text that have one anchor.
+    """(anchor, row, run, more): runs of windows of one text that have one anchor.
 
     ``run`` packs the place of the anchor, how far before it the first window starts, and the
-    number of windows.
+    number of windows.  An anchor with several runs in these texts comes once, with row and run
+    of the others one after the other in ``more``.
     """
     joined = np.frombuffer(b"".join(texts), np.uint8)
     if len(joined) < size:
@@ -67,7 +68,14 @@ def anchor_runs(rows: np.ndarray, texts: list[bytes], size: int) -> Iterator[pa.
     first = ends[doc] - np.array([len(t) for t in texts])[doc]
     anchor = at[begin]
     run = ((anchor - first) << 24) | ((anchor - begin) << 12) | count
-    yield pa.RecordBatch.from_pydict({"anchor": hashes[anchor].view(np.int64), "row": rows[doc], "run": run})
+    order = np.argsort(hashes[anchor], kind="stable")
+    own, pairs = hashes[anchor][order].view(np.int64), np.stack([rows[doc], run], 1)[order]
+    first = runs(own)
+    others = np.ones(len(own), bool)
+    others[first] = False
+    ends = np.r_[0, np.cumsum(np.diff(np.r_[first, len(own)]) - 1) * 2].astype(np.int32)
+    yield pa.RecordBatch.from_pydict({"anchor": own[first], "row": pairs[first, 0], "run": pairs[first, 1],
+                                      "more": pa.ListArray.from_arrays(pa.array(ends), pa.array(pairs[others].ravel()))})
 
 
 def cut_fragments(batch: pa.RecordBatch, texts: list[bytes], size: int) -> pa.RecordBatch:
@@ -210,13 +218,16 @@ def remove_substrings(documents: DataFrame, size: int = 100) -> DataFrame:
                 "n_removed": pa.array(gone, pa.int64()), "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
     most, texts = FRAGMENTS, keyed(documents)
-    counted = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(anchors, "anchor long, row long, run long") \
-        .withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("anchor")))
-    listed = counted.where("times > 1").groupBy("row").agg(F.collect_list(F.struct("anchor", "run")).alias("runs"))
+    counted = texts.where("doc_id IS NOT NULL AND text IS NOT NULL").mapInArrow(anchors, "anchor long, row long, run long, more array<bigint>") \
+        .withColumn("times", F.sum(F.size("more") + 2).over(Window.partitionBy("anchor")))
+    every = F.array_append(F.transform(F.filter("more", lambda _, i: i % 2 == 0), lambda row, i: F.struct(
+        row.alias("row"), F.get("more", 2 * i + 1).alias("run"))), F.struct("row", "run"))
+    listed = counted.where("times > 2").select("anchor", F.explode(every).alias("r")) \
+        .groupBy("r.row").agg(F.collect_list(F.struct("anchor", "r.run")).alias("runs"))
     # The filter drops nothing; with it, both joins below can read one shuffle of the texts.
     packed = texts.mapInArrow(pack_texts, "doc_id long, row long, text binary").where("row IS NOT NULL")
     spans = packed.join(listed, "row").select("doc_id", "row", "text", "runs").mapInArrow(fragments, FRAGMENT) \
-        .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "start") \
+        .repartition("anchor", settled_apart("bytes")).sortWithinPartitions("anchor", "doc_id", "row", "start") \
         .mapInArrow(lambda batches: repeated_fragments(batches, size, most), "doc_id long, row long, start int, stop int") \
         .groupBy("row").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
     return packed.join(spans, "row", "left").select("doc_id", "text", "spans") \

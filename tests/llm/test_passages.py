@@ -1,4 +1,5 @@
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -33,6 +34,13 @@ def test_matches_plain_removal(spark, partitions, records):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept) for r in rows} == plain_removal(texts, 50)
 
 
+def test_job_digests(spark, tmp_path):
+    texts = [prose(5, 3000), "a\tb  c", prose(5, 3000)[900:1900] + " end", None, "word " * 500]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in passages.passages_job(spark, str(tmp_path)).collect()}
+    assert got == {i: (*r[:2], sha256(r[2].encode()).hexdigest()) for i, r in plain_removal(texts, 50).items()}
+
+
 def test_repeated_and_missing_ids(spark):
     text = prose(3, 60)
     df = spark.createDataFrame([(5, text), (5, "x " + text), (None, text), (7, text)], "doc_id long, text string")

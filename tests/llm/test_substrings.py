@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 import numpy as np
 import pytest
 
@@ -38,6 +40,13 @@ def test_matches_plain_removal(spark, monkeypatch, partitions, fragments, record
     assert got == plain_removal(texts, 100)
 
 
+def test_job_digests_and_a_long_text(spark, tmp_path):
+    texts = [prose(5, 8000), "-" * 100_000, prose(5, 8000)[500:900] + " end", None, "short"]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in substrings.substrings_job(spark, str(tmp_path)).collect()}
+    assert got == {i: (*r[:3], sha256(r[3]).hexdigest()) for i, r in plain_removal(texts, 100).items()}
+
+
 def test_missing_ids_and_empty_table(spark):
     text = prose(3, 60)
     df = spark.createDataFrame([(5, text), (5, text), (None, text), (7, text)], "doc_id long, text string")
