@@ -44,18 +44,19 @@ def _blocks(table: DataFrame, key: str) -> list[DataFrame]:
 
 
 def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW) -> DataFrame:
-    """(doc_id, n_words, n_hit, items) for every ``doc_id`` of ``documents``.
+    """(doc_id, n_words, n_hit, items) for every row of ``documents``.
 
     ``n_hit`` counts the words inside any occurrence of a window of ``benchmark`` (``item_id``,
     ``text``); ``items`` lists the items with such windows as sorted strings.  Letters A-Z are
     compared without case.  NULL texts have no words; NULL item ids are left out of ``items``.
-    Rows that share a ``doc_id`` are reported as one, with their words added up.
+    Rows are reported one by one, also where they share a ``doc_id`` or have none.
     """
     spark = documents.sparkSession
     path = new_run_dir(spark, "decontamination")
     item_windows(benchmark, size).write.parquet(f"{path}/windows")
     windows = spark.read.parquet(f"{path}/windows")
-    texts = documents.select("doc_id", lowered_words().alias("words"))
+    # Rows with one id are told apart by their text; equal rows are found together and counted.
+    texts = documents.select("doc_id", F.xxhash64("text").alias("key"), lowered_words().alias("words"))
 
     # How often the benchmark's words occur in the documents.
     wanted = windows.select(F.explode("window").alias("word")).distinct()
@@ -72,31 +73,32 @@ def contamination(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW
     prefixes = spark.read.parquet(f"{path}/prefixes")
 
     # An empty word closes each text and finds a row of its own, so documents without a hit stay and tell their length.
-    closed = texts.select("doc_id", F.concat("words", F.array(F.lit(""))).alias("words"))
+    closed = texts.select("doc_id", "key", F.concat("words", F.array(F.lit(""))).alias("words"))
     end = spark.range(1).select(F.lit("").alias("word"), F.lit(0).alias("offset"), F.array().cast("array<string>").alias("window"))
 
     def hits(part: DataFrame) -> DataFrame:
         start = F.col("at") - F.col("offset")
         inside = (start >= 0) & (start + F.size("window") < F.size("words"))
         same = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("window")) == F.col("window")
-        return closed.select("doc_id", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(part), "word") \
+        return closed.select("doc_id", "key", "words", F.posexplode("words").alias("at", "word")).join(F.broadcast(part), "word") \
             .where((F.col("word") == "") | (inside & same)) \
-            .select("doc_id", F.when(F.col("word") == "", F.col("at")).alias("n_words"),
+            .select("doc_id", "key", F.when(F.col("word") == "", F.col("at")).alias("n_words"),
                     F.when(F.col("word") != "", F.struct(start.alias("start"), (start + F.size("window")).alias("stop"))).alias("hit"),
                     F.when(F.col("word") != "", F.array_join("window", " ")).alias("window"))
 
-    parts = _blocks(prefixes, "word")
+    parts = _blocks(prefixes, "window")
     found = reduce(DataFrame.union, (hits(part.union(end) if i == 0 else part) for i, part in enumerate(parts)))
     covered = F.aggregate(
         F.array_sort(F.collect_set("hit")), F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("n")),
         lambda done, h: F.struct(F.greatest(done["end"], h["stop"]).alias("end"),
                                  (done["n"] + F.greatest(F.lit(0), h["stop"] - F.greatest(done["end"], h["start"]))).alias("n")),
         lambda done: done["n"])
-    per_document = found.groupBy("doc_id").agg(
-        F.sum("n_words").alias("n_words"), covered.alias("n_hit"), F.collect_set("window").alias("windows"))
+    per_document = found.groupBy("doc_id", "key").agg(
+        F.max("n_words").alias("n_words"), F.count("n_words").alias("copies"), covered.alias("n_hit"), F.collect_set("window").alias("windows"))
     items = windows.select(F.array_join("window", " ").alias("window"), F.col("item_id").cast("string").alias("item"))
-    return per_document.select("doc_id", "n_words", "n_hit", F.explode_outer("windows").alias("window")).join(items, "window", "left") \
-        .groupBy("doc_id").agg(F.max("n_words").alias("n_words"), F.max("n_hit").alias("n_hit"), F.array_sort(F.collect_set("item")).alias("items"))
+    found_items = per_document.select("*", F.explode_outer("windows").alias("window")).join(items, "window", "left").groupBy("doc_id", "key") \
+        .agg(*(F.max(c).alias(c) for c in ("n_words", "n_hit", "copies")), F.array_sort(F.collect_set("item")).alias("items"))
+    return found_items.select("doc_id", F.col("n_words").cast("long").alias("n_words"), "n_hit", "items", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).drop("col")
 
 
 def decontamination_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import re
+from hashlib import sha256
 
 import pytest
 
@@ -37,6 +38,18 @@ def test_matches_plain_search(spark, monkeypatch, limit):
     assert got == {i + 1: plain_hits(t, items) for i, t in enumerate(texts)}
 
 
+def test_job_reports_each_row_and_item_digests(spark, tmp_path):
+    items = [(3, prose(1, 10)), (20, prose(1, 10) + " more"), (4, "never seen")]
+    rows = [(1, prose(1, 10), 0), (1, prose(1, 10), 1), (1, "clean", 2), (None, "clean", 3), (None, "x " + prose(1, 10), 4), (None, None, 5), (None, None, 6)]
+    spark.createDataFrame(rows, "doc_id long, text string, key int").repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    expected = []
+    for doc_id, text, _ in rows:
+        n, hit, found = plain_hits(text, items)
+        expected.append((doc_id, n, hit, len(found), sha256(",".join(found).encode()).hexdigest(), hit > 0))
+    assert sorted(map(tuple, decontamination.decontamination_job(spark, str(tmp_path)).collect()), key=str) == sorted(expected, key=str)
+
+
 def test_empty_tables(spark):
     df, benchmark = documents(spark, ["a b", None]), spark.createDataFrame([], "item_id long, text string")
     assert sorted(map(tuple, decontamination.contamination(df, benchmark).collect())) == [(1, 2, 0, []), (2, 0, 0, [])]
