@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from crashlens.llm.batches import text_blocks
 from crashlens.llm.token_files import word_encoder
 
-PACKED_BYTES = 16 << 20
+PACKED_BYTES = 8 << 20
 PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("doc_tokens", pa.int64()), ("offset", pa.int64())])
 SEQUENCES = "sequence_id long, ids binary, pieces array<struct<doc_id long, start long, length long, doc_tokens long, offset long>>"
 
