@@ -57,8 +57,10 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix of sources takes, once for each copy."""
-    whole = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != ROW)).alias("__document")
-    return mix(docs.select("doc_id", "text", "source", whole)).select("__document", F.explode("mix.shards")).select("__document.*")
+    rows = docs if ROW in docs.columns else docs.withColumn(ROW, F.monotonically_increasing_id())
+    # Only row numbers go through the mix; texts join those that it takes.
+    taken = mix(rows.select(ROW, "doc_id", "text", "source")).select(ROW, F.explode("mix.shards").alias("__shard"))
+    return rows.join(taken, ROW).select(*(F.col(f"`{c}`") for c in docs.columns if c != ROW))
 
 
 def stored_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
