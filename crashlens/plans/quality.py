@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from crashlens.functions.labels import clean_label, first_digits_int, lenient_int
 from crashlens.plans.common import run_concurrently, tables
@@ -96,31 +97,34 @@ def bad_label_counts(flagged: DataFrame, table: str, checked: list[str]) -> Data
 
 
 def validate_labels(frames: dict[str, DataFrame], code_book: DataFrame, out_dir: str) -> DataFrame:
-    """Quarantine rows with labels the dictionary lacks; keep the rest in a clean table.
+    """Quarantine rows with labels the dictionary lacks, apart from the rest.
 
-    For each table, rows with an unknown label go to ``out_dir/quarantine/<table>``
-    with their ``failed_columns``, and all other rows, unchanged, to
-    ``out_dir/clean/<table>``.  Returns the bad values with their row counts,
-    read from the quarantine tables.
+    Each table is written once, to ``out_dir/<table>``, partitioned by ``valid``: rows with an
+    unknown label and their ``failed_columns`` lie in ``valid=false``, all others in ``valid=true``.
+    Returns the bad values with their row counts, read from the quarantined rows.
     """
-    results = []
     labels = dictionary_labels(code_book)
     described = set(code_book_fields(code_book, sorted({c for df in frames.values() for c in df.columns})))
-    spark = code_book.sparkSession
-    writes = []
-    for name, df in frames.items():
-        checked = [c for c, t in df.dtypes if t == "string" and c in described]
-        flagged = flag_invalid_labels(df, labels, checked)
-        bad = F.size("failed_columns") > 0
-        writes.append(lambda f=flagged, n=name, b=bad: f.filter(b).write.mode("errorifexists")
-                      .parquet(f"{out_dir}/quarantine/{n}"))
-        writes.append(lambda f=flagged, n=name, b=bad, cols=df.columns: f.filter(~b).select(*cols)
-                      .write.mode("errorifexists").parquet(f"{out_dir}/clean/{n}"))
-        results.append((name, checked))
-    run_concurrently(writes)
+    checked = {name: [c for c, t in df.dtypes if t == "string" and c in described] for name, df in frames.items()}
+
+    def write(name: str):
+        def task():
+            valid = F.size("failed_columns") == 0
+            flag_invalid_labels(frames[name], labels, checked[name]).withColumn("valid", valid) \
+                .withColumn("failed_columns", F.when(~valid, F.col("failed_columns"))) \
+                .write.mode("errorifexists").partitionBy("valid").parquet(f"{out_dir}/{name}")
+        return task
+
+    run_concurrently([write(name) for name in frames])
     return reduce(DataFrame.unionByName, [
-        bad_label_counts(spark.read.parquet(f"{out_dir}/quarantine/{name}"), name, checked)
-        for name, checked in results])
+        bad_label_counts(validated_rows(df, out_dir, name, valid=False), name, checked[name]) for name, df in frames.items()])
+
+
+def validated_rows(df: DataFrame, out_dir: str, name: str, valid: bool) -> DataFrame:
+    """The valid rows of a validated table, as they were in ``df``, or those in quarantine with their ``failed_columns``."""
+    schema = StructType([*df.schema, StructField("failed_columns", ArrayType(StringType())), StructField("valid", BooleanType())])
+    rows = df.sparkSession.read.schema(schema).parquet(f"{out_dir}/{name}").filter(F.col("valid") == valid)
+    return rows.drop("valid", "failed_columns") if valid else rows.drop("valid")
 
 
 def sentinel_profile(df: DataFrame, table: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import clean_vin, valid_vin
-from crashlens.plans.common import tables
+from crashlens.plans.common import store, tables
 from crashlens.plans.crashes import current_crashes
 
 SHORTEST, LONGEST = 11, 17
@@ -47,7 +47,8 @@ def vin_misspelling_links(units: DataFrame) -> DataFrame:
     """
     seen = units.select(clean_vin("VIN").alias("vin"), "CRASH_ID") \
         .filter(F.col("vin").rlike(rf"^[A-Z0-9]{{{SHORTEST},{LONGEST}}}\z") & ~F.col("vin").rlike(r"^(.)\1*$")).distinct()
-    pairs = near_pairs(seen.select("vin").distinct())
+    # Stored, as they are read three times.
+    pairs = units.sparkSession.read.parquet(store(units.sparkSession, "near_vins", near_pairs(seen.select("vin").distinct())))
     sides = pairs.select("vin_a", "vin_b", F.explode(F.array("vin_a", "vin_b")).alias("vin"))
     partners = sides.groupBy("vin").agg(F.count(F.lit(1)).alias("partners"))
     return sides.join(partners, "vin").join(seen, "vin").groupBy("vin_a", "vin_b").agg(

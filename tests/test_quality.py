@@ -85,14 +85,11 @@ def test_normalization_map_brute_force(spark, odd):
 
 
 def test_quarantine_and_clean_tables_split_rows(spark, odd, tmp_path):
-    from crashlens.plans.quality import validate_labels
     t = tables(spark, odd)
-    validate_labels({"units": t.units}, t.code_book, str(tmp_path))
-    clean = spark.read.parquet(str(tmp_path / "clean" / "units"))
-    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "units"))
-    assert clean.columns == t.units.columns
-    assert clean.count() + quarantine.count() == t.units.count()
-    assert quarantine.filter(F.size("failed_columns") == 0).count() == 0
+    quality.validate_labels({"units": t.units}, t.code_book, str(tmp_path))
+    clean, quarantine = (quality.validated_rows(t.units, str(tmp_path), "units", valid) for valid in (True, False))
+    assert clean.columns == t.units.columns and clean.count() + quarantine.count() == t.units.count()
+    assert quarantine.filter("failed_columns IS NULL OR size(failed_columns) = 0").count() == 0
     assert rows_of(clean.unionByName(quarantine.drop("failed_columns"))) == rows_of(t.units)
 
 
