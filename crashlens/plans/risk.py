@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.labels import clean_label
@@ -11,6 +11,8 @@ from crashlens.plans.common import tables
 from crashlens.plans.crashes import FATAL, SERIOUS, current_crashes
 from crashlens.plans.outcomes import PERSON_KEY, charge_category
 
+MICROS_PER_DAY = 86_400_000_000
+
 
 def county_hotspot_trend(current: DataFrame) -> DataFrame:
     """Crashes per county and month beside the month before, with a flag for changes beyond chance.
@@ -45,17 +47,40 @@ def fatal_crash_rate_by_light_and_weather(current: DataFrame, conditions: DataFr
     return out.withColumns({"fatal_rate": F.col("fatal_crashes") / F.col("crashes"), "serious_rate": F.col("serious_crashes") / F.col("crashes")})
 
 
+def identified_drivers(licences: DataFrame) -> DataFrame:
+    """People with a valid licence number, trimmed and in upper case; one number is one driver."""
+    return licences.select(*PERSON_KEY, clean_label("DRVR_LIC_NBR").alias("DRVR_LIC_NBR")).distinct() \
+        .filter(F.col("DRVR_LIC_NBR").rlike(r"^[A-Z][0-9]{11}\z") & ~F.col("DRVR_LIC_NBR").endswith("0" * 11))
+
+
 def repeat_offender_drivers(charges: DataFrame, licences: DataFrame, min_crashes: int = 2) -> DataFrame:
     """Drivers, by valid licence number, charged in ``min_crashes`` crashes or more, with their charges' categories."""
-    number = clean_label("DRVR_LIC_NBR")
-    drivers = licences.select(*PERSON_KEY, number.alias("DRVR_LIC_NBR")).distinct() \
-        .filter(F.col("DRVR_LIC_NBR").rlike(r"^[A-Z][0-9]{11}\z") & ~F.col("DRVR_LIC_NBR").endswith("0" * 11))
+    drivers = identified_drivers(licences)
     rows = charges.distinct().withColumn("category", charge_category(F.col("CHARGE"))).join(drivers, PERSON_KEY)
     return rows.groupBy("DRVR_LIC_NBR").agg(
         F.countDistinct("CRASH_ID").alias("crash_count"), F.count(F.lit(1)).alias("charge_count"),
         F.array_join(F.array_sort(F.collect_set("category")), ",").alias("categories")).filter(F.col("crash_count") >= min_crashes)
 
 
+def driver_history_at_crash(licences: DataFrame, current: DataFrame, charges: DataFrame, days: int = 365) -> DataFrame:
+    """Each driver's record at the moment of each of their crashes, from earlier crashes alone.
+
+    ``prior_crashes`` and ``prior_charges`` look back ``days`` periods of 24 hours; ``days_since_last`` counts
+    the full ones since the last earlier crash, however long ago.  Crashes at the same moment are not earlier
+    than each other, and crashes without a time take no part.
+    """
+    charged = charges.repartition(*PERSON_KEY).distinct().groupBy(*PERSON_KEY).agg(F.count(F.lit(1)).alias("charged"))
+    timed = current.filter(F.col("CRASH_TS").isNotNull()).select("CRASH_ID", "CRASH_TS", F.unix_micros("CRASH_TS").alias("at"))
+    crashes = identified_drivers(licences.repartition(*PERSON_KEY)).join(charged, PERSON_KEY, "left").groupBy("DRVR_LIC_NBR", "CRASH_ID") \
+        .agg(F.coalesce(F.sum("charged"), F.lit(0)).alias("charged")).join(timed, "CRASH_ID")
+    by_time = Window.partitionBy("DRVR_LIC_NBR").orderBy("at")
+    recent, earlier = by_time.rangeBetween(-days * MICROS_PER_DAY, -1), by_time.rangeBetween(Window.unboundedPreceding, -1)
+    return crashes.select(
+        "DRVR_LIC_NBR", "CRASH_ID", "CRASH_TS", F.count(F.lit(1)).over(recent).alias("prior_crashes"),
+        F.coalesce(F.sum("charged").over(recent), F.lit(0)).alias("prior_charges"),
+        F.floor((F.col("at") - F.max("at").over(earlier)) / MICROS_PER_DAY).alias("days_since_last"))
+
+
 def unit_damage_cost_bands(damages: DataFrame) -> DataFrame:
     """Damaged property by item, with its number of cases per length in feet, a stand-in for repair cost.
 
@@ -90,6 +115,12 @@ def repeat_offender_drivers_job(spark: SparkSession, data_dir: str) -> DataFrame
     return repeat_offender_drivers(t["charges"], t["driver_licences"])
 
 
+def driver_history_at_crash_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record each driver already had at the moment of each crash."""
+    t = tables(spark, data_dir)
+    return driver_history_at_crash(t["driver_licences"], current_crashes(t.crashes.select("CRASH_ID", "RPT_VERSION", "CRASH_TS")), t["charges"])
+
+
 def unit_damage_cost_bands_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Damaged property by item and length."""
     return unit_damage_cost_bands(tables(spark, data_dir)["damages"])

@@ -21,6 +21,10 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def norm(value):
+    if isinstance(value, dict):
+        return tuple(map(norm, value.values()))
+    if isinstance(value, (list, tuple)):
+        return (list if isinstance(value, list) else tuple)(map(norm, value))
     if isinstance(value, decimal.Decimal):
         return float(value)
     if isinstance(value, float):
