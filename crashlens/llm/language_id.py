@@ -7,8 +7,9 @@ those frozen statistics.  A byte not seen after the longest context costs an esc
 and is coded after the next shorter one, down to a flat distribution.  The language
 with the shortest code wins.
 
-The statistics come from all learned texts.  Their size is bounded by the number of
-different three-byte strings, not by the corpus, so the driver can hold them.
+The statistics come from all learned texts.  They hold the different three-byte strings
+of each language with their counts, so they grow with the languages' spelling, not with
+the corpus, and the driver can hold them.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,31 +66,46 @@ def context_counts(documents: DataFrame) -> DataFrame:
         .mapInArrow(count, "lang string, code int, n long").groupBy("lang", "code").agg(F.sum("n").alias("n"))
 
 
-class ContextTrees:
-    """Frozen statistics of all languages, compiled to code lengths.
+def _at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each wanted key in the sorted ``keys``, and whether it is there."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
+
 
-    ``bits[x, y, z]`` holds, per language, the bits that byte z costs after x and y.
-    Bytes never seen in learning share one symbol.
+class ContextTree:
+    """Frozen statistics of one language: only contexts that occur, and only the bytes seen after them.
+
+    For contexts of no, one and two bytes: the sorted contexts with their chance of an escape,
+    and the sorted contexts with a following byte and its chance.
     """
 
+    def __init__(self, codes: np.ndarray, n: np.ndarray):
+        self.levels = []
+        for order in range(3):
+            followed, place = np.unique(codes & ((1 << 8 * (order + 1)) - 1), return_inverse=True)
+            counts = np.bincount(place, n)
+            contexts, own, kinds = np.unique(followed >> 8, return_inverse=True, return_counts=True)
+            both = np.bincount(own, counts) + kinds
+            self.levels.append((contexts.astype(np.uint32), kinds / both, followed.astype(np.uint32), counts / both[own]))
+
+    def bits(self, codes: np.ndarray) -> np.ndarray:
+        """What the last byte of each code costs after the two before it."""
+        chance = np.full(len(codes), 1 / 256)
+        for order, (contexts, escapes, followed, chances) in enumerate(self.levels):
+            wanted = codes & np.uint32((1 << 8 * (order + 1)) - 1)
+            at, known = _at(contexts, wanted >> 8)
+            chance[known] *= escapes[at[known]]
+            at, known = _at(followed, wanted)
+            chance[known] = chances[at[known]]
+        return -np.log2(chance)
+
+
+class ContextTrees:
+    """The context trees of all languages, by name."""
+
     def __init__(self, langs: np.ndarray, codes: np.ndarray, n: np.ndarray):
         self.langs = sorted(set(langs.tolist()))
-        seen = np.unique(np.concatenate([codes >> 16, (codes >> 8) & 255, codes & 255])) if len(codes) else np.array([], int)
-        self.symbol = np.full(256, len(seen), np.uint32)
-        self.symbol[seen] = np.arange(len(seen))
-        self.size = size = len(seen) + 1
-        self.bits = np.zeros((size ** 3, len(self.langs)), np.float32)
-        for k, lang in enumerate(self.langs):
-            own = langs == lang
-            counts = np.zeros((size,) * 3)
-            np.add.at(counts, tuple(self.symbol[(codes[own] >> s) & 255] for s in (16, 8, 0)), n[own])
-            chance = np.full(size, 1 / 256)
-            for c in (counts.sum((0, 1)), counts.sum(0), counts):
-                total, kinds = c.sum(-1, keepdims=True), (c > 0).sum(-1, keepdims=True)
-                both = np.maximum(total + kinds, 1)
-                escape = np.where(total > 0, kinds / both, 1)
-                chance = np.where(c > 0, c / both, escape * chance)
-            self.bits[:, k] = -np.log2(chance).ravel()
+        self.trees = [ContextTree(codes[langs == lang], n[langs == lang]) for lang in self.langs]
 
     def code_lengths(self, texts: list[bytes]) -> np.ndarray:
         """Bits of each text (rows) under each language (columns)."""
@@ -96,9 +113,10 @@ class ContextTrees:
         out = np.zeros((len(texts), len(self.langs)))
         full = np.array([bool(t) for t in texts])
         if full.any():
-            s = self.symbol
-            at = (s[codes >> 16] * self.size + s[(codes >> 8) & 255]) * self.size + s[codes & 255]
-            out[full] = np.add.reduceat(self.bits[at], starts[full], axis=0, dtype=np.float64)
+            # Each different code is looked up once per language.
+            at, different = pd.factorize(codes)
+            for k, tree in enumerate(self.trees):
+                out[full, k] = np.add.reduceat(tree.bits(different)[at], starts[full])
         return out
 
 
@@ -111,7 +129,8 @@ def learn_languages(documents: DataFrame) -> ContextTrees:
 def predict_languages(documents: DataFrame, trees: ContextTrees) -> DataFrame:
     """``documents``' ``doc_id`` with ``lang_pred`` and ``score``, from ``text`` alone.
 
-    ``score`` is the predicted language's share of probability among all learned ones.
+    ``score`` is the predicted language's share of probability among all learned ones; of
+    equally likely languages the first by name is predicted.
     A NULL text or one without a letter gives ``und`` with score 0, as does every text
     if nothing was learned.
     """

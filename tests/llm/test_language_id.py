@@ -1,7 +1,8 @@
 import math
-import os
+import pickle
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,16 @@ def test_code_lengths_match_plain_coding(spark):
         assert got[:, k] == pytest.approx([plain_bits(p, counts) for p in probes], rel=1e-5)
 
 
+def test_model_holds_only_contexts_that_occur():
+    # Every byte value occurs, in 100 made-up languages.
+    codes = np.arange(256) << 16 | np.arange(256) << 8 | np.arange(256)
+    langs = np.repeat(np.array([f"l{i:02}" for i in range(100)], object), 256)
+    trees = language_id.ContextTrees(langs, np.tile(codes, 100), np.ones(25600))
+    assert len(pickle.dumps(trees)) < 100 * 256 * 100
+    same = trees.code_lengths([b"abc"])
+    assert same.shape == (1, 100) and (same == same[0, 0]).all()
+
+
 def test_odd_rows(spark):
     df = documents(spark, ODD + ["123 !?"], lang=["en", "en", None, "fr", "fr", "en", "en", None, "en"])
     trees = language_id.learn_languages(df)
