@@ -9,7 +9,8 @@ counts of its 32 two-bit segments.  The Manhattan distance between two embedding
 exceeds the number of differing bits.  The segments fall into ``distance + 3`` bands;
 a pair within ``distance`` bits differs in at most ``distance`` bands and so has equal
 counts in at least three.  Each choice of three bands is a grid over their counts, and
-only fingerprints in one cell are compared, exactly.
+only fingerprints in one cell are compared: first the Manhattan distance of their embeddings,
+then, if that is small enough, the fingerprints themselves.
 
 Equal fingerprints are joined before the search.  Within a cell, members are linked to
 their group's first document, never pair by pair.  A cell above ``CELL_LIMIT`` members is
@@ -62,10 +63,15 @@ def fingerprints(documents: DataFrame, shingle: int) -> DataFrame:
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(prints, "doc_id long, fingerprint long")
 
 
-def segment_counts(prints: np.ndarray) -> np.ndarray:
-    """The number of set bits in each two-bit segment, two bits a segment."""
-    odd = np.uint64(0x5555555555555555)
-    return (prints & odd) + ((prints >> np.uint64(1)) & odd)
+def embedding(prints: np.ndarray) -> np.ndarray:
+    """The number of set bits in each two-bit segment, written as 00, 01 or 11.
+
+    Two counts differ by as much as their notations have differing bits, so the Manhattan
+    distance of two embeddings is the number of bits in which they differ.
+    """
+    odd, one = np.uint64(0x5555555555555555), np.uint64(1)
+    right, left = prints & odd, (prints >> one) & odd
+    return right | left | ((right & left) << one)
 
 
 def cells(nodes: DataFrame, distance: int) -> DataFrame:
@@ -77,7 +83,7 @@ def cells(nodes: DataFrame, distance: int) -> DataFrame:
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, prints = (batch.column(c).to_numpy() for c in ("doc_id", "fingerprint"))
-            counts = segment_counts(prints.view(np.uint64))
+            counts = embedding(prints.view(np.uint64))
             for k, mask in enumerate(masks):
                 # Odd multipliers keep the map from counts to cells one to one; the grid's number tells grids apart.
                 cell = (counts & mask) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(k)
@@ -86,13 +92,21 @@ def cells(nodes: DataFrame, distance: int) -> DataFrame:
     return nodes.mapInArrow(place, "cell long, doc_id long, fingerprint long")
 
 
-def _group_links(ids: np.ndarray, prints: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
+def _near(prints: np.ndarray, points: np.ndarray, a: np.ndarray, b: np.ndarray | int, distance: int) -> np.ndarray:
+    """Which pairs of places differ in at most ``distance`` bits; ``points`` are the embeddings of ``prints``."""
+    near = np.bitwise_count(points[a] ^ points[b]) <= distance
+    some = np.flatnonzero(near)
+    near[some] = np.bitwise_count(prints[a[some]] ^ prints[b if np.isscalar(b) else b[some]]) <= distance
+    return near
+
+
+def _group_links(ids: np.ndarray, prints: np.ndarray, points: np.ndarray, distance: int) -> list[tuple[np.ndarray, np.ndarray]]:
     """Links that connect each group of one cell: every member with the group's smallest id."""
     out, rest = [], np.arange(len(ids))
     while len(rest):
         group, ahead, rest = [rest[:1]], [rest[0]], rest[1:]
         while ahead and len(rest):
-            near = np.bitwise_count(prints[rest] ^ prints[ahead.pop()]) <= distance
+            near = _near(prints, points, rest, ahead.pop(), distance)
             if near.any():
                 group.append(rest[near])
                 ahead.extend(rest[near])
@@ -108,14 +122,14 @@ def _cell_links(cell: np.ndarray, ids: np.ndarray, prints: np.ndarray, distance:
     """Links within cells; rows are sorted by cell."""
     starts = np.flatnonzero(np.r_[True, cell[1:] != cell[:-1]])
     sizes = np.diff(np.r_[starts, len(cell)])
-    out = []
+    out, points = [], embedding(prints)
     for start, size in zip(starts[sizes > SMALL_CELL], sizes[sizes > SMALL_CELL]):
-        out += _group_links(ids[start:start + size], prints[start:start + size], distance)
+        out += _group_links(*(rows[start:start + size] for rows in (ids, prints, points)), distance)
     left = np.repeat(starts + sizes, sizes)
     at = np.flatnonzero(np.repeat(sizes <= SMALL_CELL, sizes))
     for step in range(1, SMALL_CELL):
         at = at[at + step < left[at]]
-        near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= distance]
+        near = at[_near(prints, points, at, at + step, distance)]
         out.append((ids[near], ids[near + step]))
     return out
 

@@ -59,6 +59,16 @@ def test_links_connect_what_all_pairs_connect(spark, monkeypatch, limit):
     assert {i: found.get(i, i) for i in prints} == plain_groups(prints, 4)
 
 
+def test_embedding_gives_the_manhattan_distance():
+    rng = np.random.default_rng(3)
+    prints = rng.integers(0, 1 << 64, 200, np.uint64)
+    counts = np.array([[(int(p) >> s & 3).bit_count() for s in range(0, 64, 2)] for p in prints])
+    points = simhash.embedding(prints)
+    got = np.bitwise_count(points[:, None] ^ points[None])
+    assert (got == np.abs(counts[:, None] - counts[None]).sum(2)).all()
+    assert (got <= np.bitwise_count(prints[:, None] ^ prints[None])).all()
+
+
 def test_missing_ids_and_empty_table(spark):
     df = spark.createDataFrame([(None, "a b"), (None, "only here"), (7, "a b")], "doc_id long, text string")
     got = simhash.near_duplicate_groups(df).select("doc_id", "component_id").collect()
