@@ -25,6 +25,7 @@ from crashlens.session import new_run_dir
 
 MOST_EPOCHS = 3
 BUCKET_BITS = 10
+BUCKET_ROWS = 1 << 17
 BLOCKS_PER_SHARD = 64
 
 
@@ -74,14 +75,16 @@ def mix(documents: DataFrame, depth: int = 4, seed: int = 7) -> DataFrame:
     the output shard of each copy taken, so its length is the number of copies, and ``places``:
     for each copy a random number to sort its shard by.  ``depth`` sets the number of shards,
     ``2 ** depth``.  Rows of one source are laid out in parallel by the
-    leading bits of their hash, so a source of any size is no single task's work.  NULL texts and
+    leading bits of their hash, more of them the more rows there are: however large a source is,
+    about ``BUCKET_ROWS`` of its rows at most are put in order together.  NULL texts and
     texts without words have size 0; a NULL source is a source of its own.  A column named
     ``mix`` is replaced; other columns stay.
     """
     spark = documents.sparkSession
     order = F.xxhash64(F.lit(seed), "doc_id", "text")
+    bits = max(BUCKET_BITS, (documents.count() // BUCKET_ROWS).bit_length())
     sized = documents.drop("mix").select("*", word_count().alias("__size"), order.alias("__order"), F.col("source").alias("__source")) \
-        .withColumn("__bucket", F.shiftright("__order", 64 - BUCKET_BITS))
+        .withColumn("__bucket", F.shiftright("__order", 64 - bits))
     path = new_run_dir(spark, "mix")
     sized.groupBy("__source", "__bucket").agg(F.sum("__size").alias("words")).write.parquet(f"{path}/buckets")
     buckets = spark.read.parquet(f"{path}/buckets")

@@ -130,7 +130,8 @@ def learn_rules(labelled: DataFrame, most_rules: int = 12, precision: float = 0.
     """An ordered list of rules for low quality from (doc_id, statistics, ``quality`` 0 or 1).
 
     Learns from at most ``training_rows`` labelled rows, picked by a hash of their id; rows
-    without a label are left out.  A rule needs ``precision`` on rows it was not grown on.
+    without a label are left out.  A rule needs ``precision`` on rows it was not grown on.  The list
+    ends with the first rule that falls short, or after ``most_rules``, so that people can read it.
     Without low-quality rows the list is empty.
     """
     picked = labelled.where("quality IS NOT NULL").orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows)

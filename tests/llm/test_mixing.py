@@ -56,6 +56,14 @@ def test_shards_are_shuffled(spark):
     assert any(r.mix.places and other[r.doc_id] and r.mix.places != other[r.doc_id] for r in rows)
 
 
+def test_more_buckets_give_the_same_mix(spark, monkeypatch):
+    df = documents(spark, [prose(i, 10) for i in range(300)], source=["ab"[i % 7 > 0] for i in range(300)])
+    mixed = sorted((r.doc_id, r.mix) for r in mixing.mix(df).collect())
+    monkeypatch.setattr(mixing, "BUCKET_BITS", 1)
+    monkeypatch.setattr(mixing, "BUCKET_ROWS", 20)
+    assert sorted((r.doc_id, r.mix) for r in mixing.mix(df).collect()) == mixed
+
+
 def test_tree_keeps_quotas(spark):
     sources = spark.createDataFrame([("a", 600.0), (None, 300.0), ("c", 0.0)], "source string, target double")
     got = {r.source: r.shards for r in mixing.deal_blocks(sources, 3, 1).collect()}
