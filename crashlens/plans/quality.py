@@ -50,8 +50,12 @@ def remove_exact_duplicates(frames: dict[str, DataFrame], out_dir: str) -> list[
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: list[str]) -> DataFrame:
-    """Child rows with no parent row of equal key; a NULL key part never matches."""
-    return child.join(parent.select(*key), key, "left_anti")
+    """Child rows with no parent row of equal key; a NULL key part never matches.
+
+    Both sides are sorted and merged: keys take little room in a file, so Spark would take
+    millions of them for a table small enough to pass through the driver.
+    """
+    return child.join(parent.select(*key).hint("merge"), key, "left_anti")
 
 
 def code_book_fields(code_book: DataFrame, columns: list[str]) -> list[str]:

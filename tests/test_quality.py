@@ -96,3 +96,10 @@ def test_quarantine_and_clean_tables_split_rows(spark, odd, tmp_path):
 def test_duplicate_removal_of_empty_tables(spark, tmp_path):
     empty = {n: spark.createDataFrame([], "CRASH_ID bigint, NAME string") for n in ("a", "b", "c")}
     assert quality.remove_exact_duplicates(empty, str(tmp_path / "out")) == [(n, 0, 0, 0) for n in empty]
+
+
+def test_orphans_are_found_without_sending_parents_to_every_task(spark):
+    child = spark.range(6).selectExpr("nullif(id DIV 2, 2) AS CRASH_ID", "id AS place")
+    found = quality.orphans(child, spark.range(1).selectExpr("id AS CRASH_ID", "'x' AS CNTY_NAME"), ["CRASH_ID"])
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.place for r in found.collect()) == [2, 3, 4, 5]
