@@ -29,14 +29,14 @@ def near_pairs(vins: DataFrame) -> DataFrame:
     shorter = F.transform(F.sequence(F.lit(1), F.length("vin")), lambda i: F.concat(
         F.substring(F.col("vin"), F.lit(1), i - 1), F.substring(F.col("vin"), i + 1, F.lit(LONGEST))))
     listed = vins.select("vin", F.explode(F.array_distinct(F.array_append(shorter, F.col("vin")))).alias("entry"))
-    together = listed.select("entry", F.col("vin").alias("vin_a")).join(listed.select("entry", F.col("vin").alias("vin_b")), "entry") \
+    together = listed.select("entry", F.col("vin").alias("vin_a")).join(listed.select("entry", F.col("vin").alias("vin_b")).hint("merge"), "entry") \
         .filter("vin_a < vin_b").select("vin_a", "vin_b").distinct()
     edits = F.levenshtein("vin_a", "vin_b")
     typo = together.filter(~F.col("vin_b").startswith(F.col("vin_a"))
                            & ((edits == 1) | ((edits == 2) & (F.length("vin_a") == F.length("vin_b")) & _swapped("vin_a", "vin_b"))))
     beginnings = F.transform(F.sequence(F.lit(SHORTEST), F.length("vin") - 1), lambda n: F.substring(F.col("vin"), F.lit(1), n))
     cut = vins.filter(F.length("vin") > SHORTEST).select(F.col("vin").alias("vin_b"), F.explode(beginnings).alias("vin_a")) \
-        .join(vins.select(F.col("vin").alias("vin_a")), "vin_a")
+        .join(vins.select(F.col("vin").alias("vin_a")).hint("merge"), "vin_a")
     return typo.select("vin_a", "vin_b", F.lit("typo").alias("kind")).union(cut.select("vin_a", "vin_b", F.lit("cut").alias("kind")))
 
 
@@ -51,9 +51,9 @@ def vin_misspelling_links(units: DataFrame) -> DataFrame:
     pairs = units.sparkSession.read.parquet(store(units.sparkSession, "near_vins", near_pairs(seen.select("vin").distinct())))
     sides = pairs.select("vin_a", "vin_b", F.explode(F.array("vin_a", "vin_b")).alias("vin"))
     partners = sides.groupBy("vin").agg(F.count(F.lit(1)).alias("partners"))
-    return sides.join(partners, "vin").join(seen, "vin").groupBy("vin_a", "vin_b").agg(
+    return sides.join(partners.hint("merge"), "vin").join(seen.hint("merge"), "vin").groupBy("vin_a", "vin_b").agg(
         F.countDistinct("CRASH_ID").alias("crash_count"), (F.max("partners") > 1).alias("ambiguous")) \
-        .join(pairs, ["vin_a", "vin_b"]).select("vin_a", "vin_b", "kind", "crash_count", "ambiguous")
+        .join(pairs.hint("merge"), ["vin_a", "vin_b"]).select("vin_a", "vin_b", "kind", "crash_count", "ambiguous")
 
 
 def next_crash_survival(units: DataFrame, current: DataFrame) -> DataFrame:

@@ -23,3 +23,11 @@ def test_kinds_of_near_numbers(spark):
     links = [r for r in vehicles.vin_misspelling_links(units).collect() if whole in (r.vin_a, r.vin_b)]
     assert {(r.kind, *{r.vin_a, r.vin_b} - {whole}) for r in links} == {(k, v) for k, vs in near.items() for v in vs}
     assert all(r.crash_count == 2 and r.ambiguous for r in links)
+
+
+def test_numbers_are_compared_without_sending_them_to_every_task(spark):
+    # Made-up vehicle numbers: the second is the first cut short, the third has a wrong last character.
+    units = spark.range(3).selectExpr("element_at(array('1A2B3C4D5E6F7G8H9', '1A2B3C4D5E6F', '1A2B3C4D5E6F7G8H0'), int(id + 1)) AS VIN", "id AS CRASH_ID")
+    for found in (vehicles.near_pairs(units.select(units.VIN.alias("vin"))), vehicles.vin_misspelling_links(units)):
+        assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.kind for r in found.collect()) == ["cut", "cut", "typo"]
