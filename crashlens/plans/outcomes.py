@@ -1,9 +1,9 @@
 """Outcome reports over vehicles, people, charges and licence details.
 
 Each report is a few hash aggregates.  Where a report combines several
-tables per crash or per unit, the per-table aggregates are unioned and
-aggregated once more instead of being joined, so a crash summary costs one
-shuffle per input plus one final shuffle.
+tables per crash or per unit, their rows or aggregates are unioned and
+aggregated once more instead of being joined; a crash summary costs a single
+shuffle of the few columns it needs.
 """
 
 from __future__ import annotations
@@ -22,6 +22,9 @@ from crashlens.plans.crashes import current_crashes
 UNIT_KEY = ["CRASH_ID", "UNIT_NBR"]
 PERSON_KEY = ["CRASH_ID", "UNIT_NBR", "PRSN_NBR"]
 
+# Input rows of a crash summary that one task takes, on average.
+ROWS_PER_TASK = 250_000
+
 # Injury labels that count as hurt or killed.
 HURT_OR_KILLED = ["KILLED", "INCAPACITATING INJURY", "NON-INCAPACITATING INJURY", "POSSIBLE INJURY"]
 
@@ -55,29 +58,26 @@ def _flag(cond: Column) -> Column:
 
 def crash_summary(units: DataFrame, person: DataFrame, charges: DataFrame) -> DataFrame:
     """One row per crash in units or primary_person: units, persons, killed, injured,
-    distinct charges and whether a vehicle left the scene."""
-    per_unit = units.groupBy(*UNIT_KEY).agg(F.max(_flag(F.col("VEH_HNR_FL") == "Y")).alias("hnr"))
-    per_person = person.groupBy(*PERSON_KEY).agg(
-        F.max(_flag(F.col("PRSN_INJRY_SEV_ID") == "KILLED")).alias("killed"),
-        F.max(_flag(F.col("PRSN_INJRY_SEV_ID").isin(INJURY_LABELS))).alias("injured"))
-    zero = F.lit(0)
-    parts = [
-        per_unit.select("CRASH_ID", F.lit(1).alias("u"), "hnr", zero.alias("p"), zero.alias("k"),
-                        zero.alias("i"), zero.alias("c"), F.lit(1).alias("scope")),
-        per_person.select("CRASH_ID", zero.alias("u"), zero.alias("hnr"), F.lit(1).alias("p"),
-                          F.col("killed").alias("k"), F.col("injured").alias("i"), zero.alias("c"),
-                          F.lit(1).alias("scope")),
-        charges.distinct().select("CRASH_ID", zero.alias("u"), zero.alias("hnr"), zero.alias("p"),
-                                  zero.alias("k"), zero.alias("i"), F.lit(1).alias("c"),
-                                  zero.alias("scope")),
-    ]
-    allrows = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    out = allrows.groupBy("CRASH_ID").agg(
-        F.sum("u").cast("bigint").alias("units_count"), F.sum("p").cast("bigint").alias("persons_count"),
-        F.sum("k").cast("bigint").alias("killed"), F.sum("i").cast("bigint").alias("injured"),
-        F.sum("c").cast("bigint").alias("charges_count"), (F.max("hnr") == 1).alias("hit_and_run"),
-        F.max("scope").alias("scope"))
-    return out.filter(F.col("scope") == 1).drop("scope")
+    distinct charges and whether a vehicle left the scene.
+
+    All rows of a crash are brought together once, in as many parts as the number of rows needs:
+    what a task keeps in memory does not grow with the tables.
+    """
+    none, no = F.lit(None), F.lit(0)
+    charge = F.struct(*[F.col(c) for c in charges.columns])
+    rows = units.select(*UNIT_KEY, none.cast("int").alias("PRSN_NBR"), F.lit("unit").alias("kind"), none.cast(charges.schema).alias("charge"),
+                        _flag(F.col("VEH_HNR_FL") == "Y").alias("hnr"), no.alias("killed"), no.alias("injured")) \
+        .union(person.select(*PERSON_KEY, F.lit("person"), none.cast(charges.schema), no, _flag(F.col("PRSN_INJRY_SEV_ID") == "KILLED"),
+                             _flag(F.col("PRSN_INJRY_SEV_ID").isin(INJURY_LABELS)))) \
+        .union(charges.select("CRASH_ID", none.cast("int"), none.cast("int"), F.lit("charge"), charge, no, no, no))
+    parts = 1 + sum(df.count() for df in (units, person, charges)) // ROWS_PER_TASK
+    different = rows.repartition(parts, "CRASH_ID").groupBy(*PERSON_KEY, "kind", "charge").agg(
+        *[F.max(c).alias(c) for c in ("hnr", "killed", "injured")])
+    kind = F.col("kind")
+    return different.groupBy("CRASH_ID").agg(
+        _count_if(kind == "unit").alias("units_count"), _count_if(kind == "person").alias("persons_count"),
+        F.sum("killed").alias("killed"), F.sum("injured").alias("injured"), _count_if(kind == "charge").alias("charges_count"),
+        (F.max("hnr") == 1).alias("hit_and_run")).filter("units_count + persons_count > 0")
 
 
 def age_band_injury_rates(person: DataFrame) -> DataFrame:

@@ -27,3 +27,14 @@ def test_rollup_laws(spark, odd):
     assert total == [tables(spark, odd).units.distinct().count()]
     assert sum(r.vehicles for r in rows if r.level == 1) == total[0]
     assert sum(r.vehicles for r in rows if r.level == 2) == total[0]
+
+
+def test_crash_summary_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    monkeypatch.setattr(outcomes, "ROWS_PER_TASK", 50)
+    # 100 crashes of two vehicles and one person each; every row comes twice.
+    units = spark.range(400).selectExpr("id % 100 AS CRASH_ID", "int(id DIV 100 % 2) AS UNIT_NBR", "'Y' AS VEH_HNR_FL")
+    person = spark.range(200).selectExpr("id % 100 AS CRASH_ID", "0 AS UNIT_NBR", "1 AS PRSN_NBR", "'KILLED' AS PRSN_INJRY_SEV_ID")
+    charges = spark.range(400).selectExpr("id % 200 AS CRASH_ID", "0 AS UNIT_NBR", "1 AS PRSN_NBR", "string(nullif(id DIV 200, 2)) AS CHARGE")
+    summary = outcomes.crash_summary(units, person, charges)
+    assert summary.rdd.getNumPartitions() == 21
+    assert sorted(map(tuple, summary.collect())) == [(i, 2, 1, 1, 0, 2, True) for i in range(100)]
