@@ -36,13 +36,15 @@ def with_fate(rows: DataFrame, versions: DataFrame | None, parent: DataFrame | N
     """Each different row once, with its ``fate``: superseded, orphan or loaded.
 
     ``versions`` holds the highest ``RPT_VERSION`` per crash, ``parent`` the rows loaded into the parent table.
+    Rows are dealt out by ``key``, which brings equal rows together too, so whole rows are moved only once.
+    Keys take little room in a file and are many, so they are merged and never sent to every task.
     """
-    out, fate = rows.distinct(), F.lit("loaded")
+    out, fate = rows.repartition(*(key or ["CRASH_ID"])).distinct(), F.lit("loaded")
     if parent is not None:
-        known = parent.select(*key).distinct().withColumn("__known", F.lit(True))
+        known = parent.select(*key).distinct().withColumn("__known", F.lit(True)).hint("merge")
         out, fate = out.join(known, key, "left"), F.when(F.col("__known").isNull(), "orphan").otherwise(fate)
     if versions is not None:
-        out = out.join(versions.select("CRASH_ID", F.col("RPT_VERSION").alias("__latest")), "CRASH_ID", "left")
+        out = out.join(versions.select("CRASH_ID", F.col("RPT_VERSION").alias("__latest")).hint("merge"), "CRASH_ID", "left")
         fate = F.when(F.col("RPT_VERSION") < F.col("__latest"), "superseded").otherwise(fate)
     return out.select(*rows.columns, fate.alias("fate"))
 

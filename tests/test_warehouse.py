@@ -37,3 +37,11 @@ def test_children_of_orphans_are_orphans(spark, odd, tmp_path):
 def test_released_groups_are_large_enough(spark, sf001):
     released = warehouse.public_person_release_job(spark, sf001)
     assert released.groupBy(*warehouse.GROUP).count().agg({"count": "min"}).first()[0] >= 10
+
+
+def test_rows_are_moved_once_to_find_their_fate(spark):
+    rows = spark.range(8).selectExpr("id DIV 2 AS CRASH_ID", "'x' AS DAMAGED_PROPERTY")
+    found = warehouse.with_fate(rows, None, spark.range(3).withColumnRenamed("id", "CRASH_ID"), ["CRASH_ID"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and plan.count("Exchange hashpartitioning") == 2  # the rows and the parents' keys
+    assert sorted((r.CRASH_ID, r.fate) for r in found.collect()) == [(0, "loaded"), (1, "loaded"), (2, "loaded"), (3, "orphan")]
